@@ -87,8 +87,11 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def evaluate_late_model(spark: SparkSession, source, test_fraction: float = 0.2, seed: int = 7) -> dict:
     """Held-out area under the ROC curve and accuracy against the majority-class baseline."""
-    feats = rental_features(Tables.of(spark, source)).where("returned").checkpoint()
-    train, test = feats.randomSplit([1 - test_fraction, test_fraction], seed)
+    feats = rental_features(Tables.of(spark, source)).where("returned")
+    # A hash of the key picks the held-out rows, so the split is the same on every run.
+    bucket = F.pmod(F.xxhash64(F.col("rental_id"), F.lit(seed)), F.lit(1000))
+    held_out = bucket < int(test_fraction * 1000)
+    train, test = feats.where(~held_out), feats.where(held_out)
     model = train_late_model(train)
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(labelCol="late", rawPredictionCol="rawPrediction").evaluate(scored)

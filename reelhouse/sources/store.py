@@ -13,16 +13,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
 
-def _norm(path: str) -> str:
-    p = path.rstrip("/")
-    return p[len("file:"):] if p.startswith("file:") else p
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The fully qualified URI of a path, as the file system names it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return str(fs.makeQualified(hpath).toString()).rstrip("/")
 
 
 def ensure_not_input(df: DataFrame, target: str) -> None:
     """Raise if ``target`` is, or contains, a file that ``df`` reads."""
-    t = _norm(target)
+    spark = df.sparkSession
+    t = _qualified(spark, target)
     for f in df.inputFiles():
-        f = _norm(f)
+        f = _qualified(spark, f)
         if f == t or f.startswith(t + "/"):
             raise ValueError(f"refusing to write {target}: it is an input of the plan")
 
