@@ -8,12 +8,13 @@ the row itself out, so the label never leaks into its own feature.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.expressions import add_days, whole_days
@@ -78,11 +79,25 @@ def train_late_model(returned: DataFrame) -> PipelineModel:
     return late_model_pipeline().fit(returned)
 
 
+def logit_column(model: PipelineModel) -> Column:
+    """The fitted model as one column expression: intercept + sum(w_i * x_i / std_i).
+
+    Scoring with a plain expression keeps it inside whole-stage code
+    generation, and the task closures do not carry the fitted model objects.
+    """
+    imputer, _, scaler, lr = model.stages
+    mean_length = imputer.surrogateDF.first()["length"]
+    cols = [F.coalesce(F.col(c), F.lit(mean_length)) if c == "length" else F.col(c) for c in FEATURES]
+    terms = [F.lit(float(lr.intercept))]
+    for c, w, sd in zip(cols, lr.coefficients.toArray(), scaler.std.toArray()):
+        if sd > 0:
+            terms.append(F.coalesce(c.cast("double"), F.lit(0.0)) * F.lit(float(w) / float(sd)))
+    return reduce(lambda x, y: x + y, terms)
+
+
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """rows with ``late_probability`` (model's probability of a late return)."""
-    scored = model.transform(rows)
-    return scored.withColumn("late_probability", vector_to_array("probability")[1]).drop(
-        "raw_features", "features", "rawPrediction", "probability", "prediction", "length_filled")
+    """rows with ``late_probability`` (the model's probability of a late return)."""
+    return rows.withColumn("late_probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-logit_column(model))))
 
 
 def evaluate_late_model(spark: SparkSession, source, test_fraction: float = 0.2, seed: int = 7) -> dict:
@@ -93,9 +108,9 @@ def evaluate_late_model(spark: SparkSession, source, test_fraction: float = 0.2,
     held_out = bucket < int(test_fraction * 1000)
     train, test = feats.where(~held_out), feats.where(held_out)
     model = train_late_model(train)
-    scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(labelCol="late", rawPredictionCol="rawPrediction").evaluate(scored)
-    acc = scalar(scored, F.avg((F.col("prediction") == F.col("late")).cast("double")))
+    scored = score(model, test).withColumn("score", F.col("late_probability"))
+    auc = BinaryClassificationEvaluator(labelCol="late", rawPredictionCol="score").evaluate(scored)
+    acc = scalar(scored, F.avg(((F.col("late_probability") >= 0.5).cast("double") == F.col("late")).cast("double")))
     base = scalar(test, F.avg("late"))
     return {"auc": auc, "accuracy": acc, "baseline_accuracy": max(base, 1 - base)}
 
