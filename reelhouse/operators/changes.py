@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reelhouse.operators.relational import scalar
+from reelhouse.sources.store import materialize
 
 
 def _keys(key: str | Sequence[str]) -> list[str]:
@@ -99,10 +100,10 @@ def dense_ids(rows: DataFrame, order_col: str, id_col: str, start: int) -> DataF
     Rows are range-partitioned and sorted within each partition; the rows of
     each partition are counted, and the counts' running sum (one small row per
     partition) gives each partition its first id.  The numbered rows are
-    checkpointed first so a retried task sees the same partitioning.
+    written out first so every later step sees the same partitioning.
     """
     sorted_rows = rows.repartitionByRange(order_col).sortWithinPartitions(order_col)
-    marked = sorted_rows.withColumn("_mono", F.monotonically_increasing_id()).checkpoint()
+    marked = materialize(sorted_rows.withColumn("_mono", F.monotonically_increasing_id()), "numbered")
     mask = (1 << 33) - 1
     marked = marked.withColumn("_part", F.shiftright("_mono", 33)).withColumn(
         "_pos", F.col("_mono").bitwiseAND(F.lit(mask)))

@@ -6,8 +6,9 @@ with many actors would otherwise emit a quadratic number of rows.  Instead
 every round passes labels left -> right -> left through the bipartite
 edges with two hash aggregations.
 
-Each round ends with a reliable checkpoint (to ``spark.checkpoint.dir``) so
-lineage stays short and a lost executor recomputes at most one round.
+Each round's result is written once to the shared work folder (under
+``spark.checkpoint.dir``) and read back, so lineage stays short and a lost
+executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.sources.store import materialize
+
 
 def _edges(links: DataFrame, left: str, right: str) -> DataFrame:
     return links.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct()
@@ -27,15 +30,15 @@ def connected_components(links: DataFrame, left: str, right: str, max_rounds: in
     left pass, a node also takes the label of its label, which roughly halves
     long chains per round.
     """
-    edges = _edges(links, left, right).checkpoint()
-    labels = edges.select(left).distinct().withColumn("component", F.col(left)).checkpoint()
+    edges = materialize(_edges(links, left, right), "edges")
+    labels = materialize(edges.select(left).distinct().withColumn("component", F.col(left)), "labels")
     for _ in range(max_rounds):
         via_right = edges.join(labels, left).groupBy(right).agg(F.min("component").alias("component"))
         passed = edges.join(via_right, right).groupBy(left).agg(F.min("component").alias("component"))
         hop = passed.select(F.col(left).alias("_to"), F.col("component").alias("_hop"))
         jumped = passed.join(hop, passed["component"] == hop["_to"], "left").select(
             left, F.least("component", F.coalesce("_hop", "component")).alias("component"))
-        new = jumped.checkpoint()
+        new = materialize(jumped, "labels")
         changed = new.join(labels.withColumnRenamed("component", "_old"), left).where(
             F.col("component") != F.col("_old")).limit(1).count()
         labels = new
@@ -51,18 +54,18 @@ def hop_distances(links: DataFrame, left: str, right: str, source: DataFrame, ma
     not seen before, then to their left nodes not yet reached.  Unreached
     nodes are absent.
     """
-    edges = _edges(links, left, right).checkpoint()
-    frontier = source.select(left).distinct().checkpoint()
-    reached = frontier.withColumn("distance", F.lit(0)).checkpoint()
+    edges = materialize(_edges(links, left, right), "edges")
+    frontier = materialize(source.select(left).distinct(), "frontier")
+    reached = frontier.withColumn("distance", F.lit(0))
     seen_right = edges.select(right).limit(0)
     for d in range(1, max_rounds + 1):
-        new_right = (edges.join(frontier, left, "left_semi").select(right).distinct()
-                     .join(seen_right, right, "left_anti")).checkpoint()
+        new_right = materialize(edges.join(frontier, left, "left_semi").select(right).distinct()
+                                .join(seen_right, right, "left_anti"), "right")
         seen_right = seen_right.unionByName(new_right)
-        frontier = (edges.join(new_right, right, "left_semi").select(left).distinct()
-                    .join(reached.select(left), left, "left_anti")).checkpoint()
+        frontier = materialize(edges.join(new_right, right, "left_semi").select(left).distinct()
+                               .join(reached.select(left), left, "left_anti"), "frontier")
         if frontier.isEmpty():
             return reached
-        reached = reached.unionByName(frontier.withColumn("distance", F.lit(d))).checkpoint()
-        seen_right = seen_right.checkpoint()
+        reached = materialize(reached.unionByName(frontier.withColumn("distance", F.lit(d))), "reached")
+        seen_right = materialize(seen_right, "seen")
     raise RuntimeError(f"search did not finish in {max_rounds} rounds")

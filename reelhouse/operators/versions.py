@@ -16,17 +16,17 @@ def latest_version(df: DataFrame, key: str | list[str], order_col: str) -> DataF
     """One row per key: the row with the greatest ``order_col``.
 
     Rows sharing key and ``order_col`` must be identical copies (then which
-    one is taken does not matter).  Uses ``max_by`` over a struct of the
-    other columns, which aggregates partially before the shuffle.
+    one is taken does not matter).  Each column is its own ``max_by`` over
+    ``order_col``: with fixed-width columns the aggregate runs as a hash
+    aggregate that combines map-side before the shuffle, and columns a later
+    step does not use are pruned all the way down to the scan.
     """
     keys = [key] if isinstance(key, str) else list(key)
     others = [c for c in df.columns if c not in keys]
-    return (
-        df.groupBy(*keys)
-        .agg(F.max_by(F.struct(*others), F.col(order_col)).alias("_row"))
-        .select(*keys, *[F.col("_row." + c).alias(c) for c in others])
-        .select(*df.columns)
-    )
+    latest = df.groupBy(*keys).agg(*[
+        (F.max(c) if c == order_col else F.max_by(c, order_col)).alias(c) for c in others
+    ])
+    return latest.select(*df.columns)
 
 
 def distinct_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:

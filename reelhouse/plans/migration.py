@@ -10,6 +10,7 @@ counts the documents while writing; no row passes through the driver.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,13 +76,15 @@ def relation_frames(spark: SparkSession, source, cleanup: Mapping[str, Callable]
 
 
 def migrate_database(spark: SparkSession, source, target: str | None = None, overwrite: bool = False,
-                     cleanup: Mapping[str, Callable] | None = None) -> DataFrame:
+                     cleanup: Mapping[str, Callable] | None = None, parallel: int = 4) -> DataFrame:
     """Copy every table and view into collections under ``target``; report documents per relation.
 
     A target holding a finished migration is an error unless ``overwrite``
     (which starts a fresh set of attempts beside the old ones); a target
     holding an unfinished one is resumed, redoing only relations that were not
-    completely written.  Returns (relation, rows, status).
+    completely written.  Up to ``parallel`` relations are written at once as
+    concurrent Spark jobs, so small relations do not leave the cluster idle.
+    Returns (relation, rows, status).
     """
     from reelhouse.session import new_run_dir
 
@@ -98,9 +101,9 @@ def migrate_database(spark: SparkSession, source, target: str | None = None, ove
             if finished >= set(names) and not overwrite:
                 raise FileExistsError(f"{target} already holds a finished migration; pass overwrite=True")
             done = set() if overwrite else finished
-    for name in names:
-        if name not in done:
-            write_collection(frames[name], target, name)
+    pending = [n for n in names if n not in done]
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(lambda n: write_collection(frames[n], target, n), pending))
     report = manifest(spark, target).groupBy("relation").agg(
         F.max_by("rows", "attempt").alias("rows"), F.max_by("status", "attempt").alias("status"))
     return report.select("relation", F.col("rows").cast("bigint"), "status")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.expressions import add_days, whole_days
 from reelhouse.operators.relational import scalar
 from reelhouse.operators.versions import current_rentals
+from reelhouse.sources.store import materialize
 from reelhouse.sources.tables import Tables
 
 FEATURES = ["rental_duration", "rental_rate", "length", "replacement_cost", "rental_hour", "rental_dow",
@@ -117,7 +118,7 @@ def evaluate_late_model(spark: SparkSession, source, test_fraction: float = 0.2,
 
 def late_return_risk(spark: SparkSession, source) -> DataFrame:
     """Open rentals scored by the probability that they come back late, riskiest first."""
-    feats = rental_features(Tables.of(spark, source)).checkpoint()
+    feats = materialize(rental_features(Tables.of(spark, source)), "late_features")
     model = train_late_model(feats.where("returned"))
     open_rows = feats.where(~F.col("returned"))
     return score(model, open_rows).select(

@@ -67,3 +67,18 @@ def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared work folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the input
+    only once (an uncached ``checkpoint()`` computes it twice) and stores it
+    compressed and columnar.  The folder is new for every call.
+    """
+    from reelhouse.session import new_run_dir
+
+    spark = df.sparkSession
+    path = new_run_dir(spark, f"materialized-{label}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
