@@ -23,8 +23,7 @@ def approx_rental_duration_quantiles(spark: SparkSession, source, alpha: float =
     t = Tables.of(spark, source)
     returned = current_rentals(t["rental"]).where(F.col("return_date").isNotNull()).join(
         t["inventory"].select("inventory_id", "store_id"), "inventory_id")
-    micros = F.unix_micros(F.col("return_date").cast("timestamp")) - F.unix_micros(
-        F.col("rental_date").cast("timestamp"))
+    micros = F.timestamp_diff("MICROSECOND", F.col("rental_date"), F.col("return_date"))
     hours = micros.cast("double") / F.lit(3_600_000_000.0)
     return relative_quantiles(returned, "store_id", hours, [("p50", 0.5), ("p90", 0.9), ("p99", 0.99)], alpha)
 

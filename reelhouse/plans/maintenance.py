@@ -13,7 +13,7 @@ from pyspark.sql.observation import Observation
 
 from reelhouse import schema as S
 from reelhouse.functions.expressions import secret_text, sha256_hex
-from reelhouse.functions.text import search_text, term_positions
+from reelhouse.functions.text import STOP_WORDS, WORD_PATTERN, search_text, term_positions
 from reelhouse.operators import changes, integrity
 from reelhouse.operators.versions import current_rentals, unique_payments
 from reelhouse.plans.reports import short_films
@@ -102,6 +102,24 @@ def search_terms(spark: SparkSession, source) -> DataFrame:
     return term_positions(film, "film_id", search_text(F.col("title"), F.col("description")))
 
 
+def _search_terms_sql() -> str:
+    stops = ", ".join(f"'{w}'" for w in STOP_WORDS)
+    return f"""
+WITH words AS (
+  SELECT film_id, regexp_extract_all(lower(title || coalesce(' ' || description, '')), '{WORD_PATTERN}') AS w
+  FROM film
+), numbered AS (
+  SELECT film_id, unnest(w) AS term, unnest(range(1, len(w) + 1)) AS pos FROM words
+)
+SELECT film_id, term, list(CAST(pos AS INTEGER) ORDER BY pos) AS positions
+FROM numbered WHERE term NOT IN ({stops})
+GROUP BY film_id, term
+"""
+
+
+SEARCH_TERMS_SQL = _search_terms_sql()
+
+
 # --- bulk changes ------------------------------------------------------------
 
 def update_where(spark: SparkSession, source, condition: Column | None = None, new_store_id: int = 11) -> DataFrame:
@@ -186,11 +204,23 @@ def transfer_inventory(inventory: DataFrame, store_id: int) -> DataFrame:
     return changes.update_where(inventory, {"store_id": store_id})
 
 
-def open_store_and_transfer(spark: SparkSession, source) -> DataFrame:
-    """Inventory after opening a new store (1 + the largest id) and moving every copy to it."""
+SAMPLE_STORE = {"address": "1 Sample Way", "city": "Sampleton", "country": "Samplia", "phone": "000-0000"}
+
+
+def open_store_and_transfer(spark: SparkSession, source, target: str | None = None,
+                            fields: dict | None = None) -> DataFrame:
+    """Open a new store (1 + the largest id) and move every copy to it.
+
+    Writes ``store`` with the new row appended and the moved ``inventory``
+    under ``target``; renter and staff are not touched.  Returns the written
+    inventory.
+    """
     t = Tables.of(spark, source)
-    new_id = changes.next_key(t["store"], "store_id")
-    return transfer_inventory(t["inventory"], new_id)
+    target = target or new_run_dir(spark, "open_store_and_transfer")
+    new_id, stores = open_store(t["store"], SAMPLE_STORE if fields is None else fields)
+    write_parquet(stores, join(target, "store"))
+    write_parquet(transfer_inventory(t["inventory"], new_id), join(target, "inventory"))
+    return read_parquet(spark, join(target, "inventory"), t["inventory"].schema)
 
 
 OPEN_STORE_AND_TRANSFER_SQL = """

@@ -16,7 +16,7 @@ from reelhouse.session import join, new_run_dir
 from reelhouse.sources.store import is_complete, read_parquet, write_parquet
 from reelhouse.sources.tables import Tables
 
-SAMPLE_STORE = {"address": "1 Sample Way", "city": "Sampleton", "country": "Samplia", "phone": "000-0000"}
+SAMPLE_STORE = maintenance.SAMPLE_STORE
 
 
 def report_frames(spark: SparkSession, t: Tables) -> dict[str, DataFrame]:
