@@ -18,6 +18,7 @@ from reelhouse.operators import changes, integrity
 from reelhouse.operators.versions import current_rentals, unique_payments
 from reelhouse.plans.reports import short_films
 from reelhouse.session import join, new_run_dir
+from reelhouse.sources import bucketed
 from reelhouse.sources.store import read_parquet, write_parquet
 from reelhouse.sources.tables import Tables
 
@@ -320,28 +321,24 @@ def dedupe_payment_extract(spark: SparkSession, source, target: str | None = Non
 DEDUPE_PAYMENT_EXTRACT_SQL = "SELECT DISTINCT * FROM payment"
 
 
-def upsert_rental_table(spark: SparkSession, extract: DataFrame, table: str) -> DataFrame:
-    """Upsert ``extract`` into the current rental table stored at ``table``.
+def upsert_rental_table(spark: SparkSession, extract: DataFrame, table: str,
+                        width: int = bucketed.DEFAULT_WIDTH) -> DataFrame:
+    """Upsert ``extract`` into the current rental table stored at ``table`` and return it.
 
-    Each run writes a new version folder (``v00001``, ...) next to the old ones
-    and never overwrites what it reads; the newest complete version is the
-    table.  Running the same extract again yields the same rows.
+    The table is kept in rental_id ranges of ``width`` ids; only the ranges
+    the extract touches are rewritten, in a new version beside the old one.
+    Running the same extract again yields the same rows.
     """
-    from reelhouse.sources.versioned import latest_version_path, next_version_path
+    bucketed.upsert(spark, table, extract, "rental_id", "last_update", width)
+    return bucketed.read_current(spark, table, extract.schema)
 
-    prev = latest_version_path(spark, table)
-    cur = read_parquet(spark, prev, extract.schema) if prev else extract.limit(0)
-    merged = changes.upsert_latest(cur, extract, "rental_id", "last_update")
-    out = next_version_path(spark, table)
-    write_parquet(merged, out)
-    return read_parquet(spark, out, extract.schema)
 
-
-def upsert_rental_extracts(spark: SparkSession, source, table: str | None = None) -> DataFrame:
+def upsert_rental_extracts(spark: SparkSession, source, table: str | None = None,
+                           width: int = bucketed.DEFAULT_WIDTH) -> DataFrame:
     """Merge the raw rental extract into one current row per rental_id and store it."""
     rental = Tables.of(spark, source)["rental"]
     table = table or join(new_run_dir(spark, "upsert_rental_extracts"), "rental")
-    return upsert_rental_table(spark, rental, table)
+    return upsert_rental_table(spark, rental, table, width)
 
 
 UPSERT_RENTAL_EXTRACTS_SQL = """

@@ -6,10 +6,11 @@ no file is read twice and none is skipped.  Late rows are never dropped, so no
 watermark is set; deduplication state therefore holds every key seen (use the
 RocksDB state store for large state, see :func:`reelhouse.session.build_session`).
 
-Results are written with ``foreachBatch`` into versioned tables (one complete
-version per micro-batch, numbered by batch id).  A batch that is replayed
-after a failure finds its version already complete and does nothing, which
-makes the sinks idempotent.
+Results are written with ``foreachBatch``.  Small aggregate results are
+written as one complete version per micro-batch, numbered by batch id; the
+current rental table is upserted in rental_id ranges, rewriting only the
+ranges a batch touches.  A batch that is replayed after a failure finds its
+version already finished and does nothing, which makes the sinks idempotent.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.functions.expressions import MONEY
-from reelhouse.operators.changes import upsert_latest
 from reelhouse.schema import TABLE_SCHEMAS
 from reelhouse.session import join, new_run_dir
+from reelhouse.sources import bucketed
 from reelhouse.sources.store import read_parquet, write_parquet
 from reelhouse.sources.versioned import latest_version_number, latest_version_path, next_version_path
 
@@ -54,37 +55,31 @@ def _start(df: DataFrame, batch_fn, checkpoint: str, output_mode: str, once: boo
     return writer.trigger(availableNow=True).start() if once else writer.start()
 
 
-def _versioned_sink(table: str, merge=None):
+def _versioned_sink(table: str):
     """foreachBatch function writing version ``batch_id`` of ``table``, skipping replays."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if latest_version_number(spark, table) >= batch_id:
+        if latest_version_number(batch.sparkSession, table) >= batch_id:
             return
-        out = batch
-        if merge is not None:
-            prev = latest_version_path(spark, table)
-            out = merge(read_parquet(spark, prev, batch.schema) if prev else None, batch)
-        write_parquet(out, next_version_path(spark, table, batch_id))
+        write_parquet(batch, next_version_path(batch.sparkSession, table, batch_id))
 
     return write
 
 
 def rental_upsert_stream(spark: SparkSession, source_path: str, table: str, checkpoint: str,
-                         once: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                         once: bool = True, max_files_per_trigger: int | None = None,
+                         width: int = bucketed.DEFAULT_WIDTH) -> StreamingQuery:
     """Start a stream that upserts each micro-batch of rental rows into the current table.
 
-    The batch is first reduced to its latest row per rental_id, then merged
-    with the previous version: a row replaces the stored one only when its
-    last_update is greater or equal.
+    Per rental_id the row with the greatest last_update wins, so a version
+    arriving after a newer one changes nothing, and neither does a repeat.
     """
     rows = table_stream(spark, source_path, TABLE_SCHEMAS["rental"], max_files_per_trigger)
 
-    def merge(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
-        base = prev if prev is not None else batch.limit(0)
-        return upsert_latest(base, batch, "rental_id", "last_update")
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        bucketed.upsert(batch.sparkSession, table, batch, "rental_id", "last_update", width, version=batch_id)
 
-    return _start(rows, _versioned_sink(table, merge), checkpoint, "append", once, "rental_upsert")
+    return _start(rows, merge, checkpoint, "append", once, "rental_upsert")
 
 
 def daily_store_rentals_stream(spark: SparkSession, source_path: str, inventory: DataFrame, table: str,
@@ -128,7 +123,7 @@ def _table_path(source: str, name: str) -> str:
 
 
 def stream_rental_upsert(spark: SparkSession, source: str, run_dir: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, width: int = bucketed.DEFAULT_WIDTH) -> DataFrame:
     """Run the rental upsert stream over everything available and return the current table.
 
     Calling it again with the same ``run_dir`` resumes from the checkpoint.
@@ -136,8 +131,8 @@ def stream_rental_upsert(spark: SparkSession, source: str, run_dir: str | None =
     run_dir = run_dir or new_run_dir(spark, "stream_rental_upsert")
     table = join(run_dir, "rental")
     _run(rental_upsert_stream(spark, _table_path(source, "rental"), table, join(run_dir, "_checkpoint"),
-                              max_files_per_trigger=max_files_per_trigger))
-    return _current(spark, table, TABLE_SCHEMAS["rental"])
+                              max_files_per_trigger=max_files_per_trigger, width=width))
+    return bucketed.read_current(spark, table, TABLE_SCHEMAS["rental"])
 
 
 def stream_daily_store_rentals(spark: SparkSession, source: str, run_dir: str | None = None,

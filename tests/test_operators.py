@@ -140,3 +140,23 @@ def test_fill_defaults_and_remap(spark):
     assert sorted(r.k for r in changes.remap_keys(df, "k", m).collect()) == [2, 101]
     nulled = changes.null_keys(df, "k", m.select(F.col("old").alias("x")), "x")
     assert sorted((r.k is None) for r in nulled.collect()) == [False, True]
+
+
+def test_bucketed_upsert_rewrites_only_touched_buckets(spark, tmp_path):
+    from reelhouse.sources import bucketed
+
+    schema = "k bigint, u int, v string"
+    table = str(tmp_path / "t")
+    first = spark.createDataFrame([(k, 1, f"a{k}") for k in range(0, 50)], schema)
+    assert bucketed.upsert(spark, table, first, "k", "u", width=10, version=0)
+    # Newer versions for keys 12 and 47, an older one for key 3, a new key 73.
+    second = spark.createDataFrame([(12, 2, "b"), (47, 3, "c"), (3, 0, "old"), (73, 1, "n")], schema)
+    assert bucketed.upsert(spark, table, second, "k", "u", width=10, version=1)
+    assert not bucketed.upsert(spark, table, second, "k", "u", width=10, version=1)
+    buckets = bucketed.current_buckets(spark, table)
+    assert sorted(buckets) == [0, 1, 2, 3, 4, 7]
+    assert "v00000000" in buckets[2] and "v00000001" in buckets[1] and "v00000001" in buckets[7]
+    got = {r.k: (r.u, r.v) for r in bucketed.read_current(spark, table, first.schema).collect()}
+    expected = {k: (1, f"a{k}") for k in range(50)}
+    expected.update({12: (2, "b"), 47: (3, "c"), 73: (1, "n")})
+    assert got == expected
