@@ -55,6 +55,11 @@ def add_days(ts: "str | Column", days: "str | Column") -> Column:
     return F.timestamp_add("DAY", col_or(days), col_or(ts))
 
 
+def month_end(ts: "str | Column") -> Column:
+    """Last day of the timestamp's month, as a date; null stays null."""
+    return F.last_day(col_or(ts))
+
+
 def month_three_back(as_of: dt.date) -> tuple[dt.date, dt.date]:
     """First and last day of the calendar month three months before as_of's month."""
     y, m = as_of.year, as_of.month - 3

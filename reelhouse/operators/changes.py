@@ -156,3 +156,20 @@ def upsert_latest(current: DataFrame, updates: DataFrame, key: str | Sequence[st
     from reelhouse.operators.versions import latest_version
 
     return latest_version(current.unionByName(updates.select(*current.columns)), key, order_col)
+
+
+def row_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """(table, <label>): the row count of every table, one aggregate per table."""
+    frames = [df.agg(F.count(F.lit(1)).alias(label)).select(F.lit(name).alias("table"), label)
+              for name, df in tables.items()]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def audit_row_counts(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
+    """(table, before, after, removed) for tables present before and after a change."""
+    b = row_counts(before, "before")
+    a = row_counts(after, "after")
+    return b.join(a, "table").withColumn("removed", F.col("before") - F.col("after"))

@@ -269,27 +269,43 @@ class RowCounter:
         return int(self._obs.get["rows"])
 
 
-def purge_plan(t: Tables, max_length: int = 60) -> dict[str, DataFrame]:
-    """film without short films and rental without rentals of their copies."""
+def purge_plan(t: Tables, max_length: int = 60, full: bool = False) -> dict[str, DataFrame]:
+    """film without short films and rental without rentals of their copies.
+
+    With ``full``, also inventory without the short films' copies, film_actor
+    and film_category without their links, and payment with rental_id set to
+    null where it named a removed rental (so no reference is left dangling).
+    """
     short = short_films(t["film"], max_length).select("film_id")
     doomed_copies = t["inventory"].select("inventory_id", "film_id").join(short, "film_id", "left_semi")
-    return {
+    out = {
         "film": changes.delete_where(t["film"], F.col("length") < max_length),
         "rental": changes.delete_keys(t["rental"], doomed_copies.select("inventory_id"), "inventory_id"),
     }
+    if full:
+        doomed_rentals = t["rental"].select("rental_id", "inventory_id").join(
+            doomed_copies.select("inventory_id"), "inventory_id", "left_semi")
+        out["inventory"] = changes.delete_keys(t["inventory"], short, "film_id")
+        out["film_actor"] = changes.delete_keys(t["film_actor"], short, "film_id")
+        out["film_category"] = changes.delete_keys(t["film_category"], short, "film_id")
+        out["payment"] = changes.null_keys(t["payment"], "rental_id", doomed_rentals, "rental_id")
+    return out
 
 
-def purge_short_films(spark: SparkSession, source, target: str | None = None, max_length: int = 60) -> DataFrame:
+def purge_short_films(spark: SparkSession, source, target: str | None = None, max_length: int = 60,
+                      full: bool = False) -> DataFrame:
     """Write film and rental without short films and their rentals; report rows before and after.
 
-    Input rows are counted in the same pass that writes the output.
+    Input rows are counted in the same pass that writes the output.  With
+    ``full`` the copies and link rows go too (see :func:`purge_plan`).
     """
     t = Tables.of(spark, source)
     target = target or new_run_dir(spark, "purge_short_films")
     counted = {}
-    for name in ("film", "rental"):
+    names = ("film", "rental", "inventory", "film_actor", "film_category", "payment") if full else ("film", "rental")
+    for name in names:
         before = RowCounter(t[name])
-        kept = purge_plan(t.with_tables(**{name: before.df}), max_length)[name]
+        kept = purge_plan(t.with_tables(**{name: before.df}), max_length, full)[name]
         after = write_parquet(kept, join(target, name), count=True)
         counted[name] = (before.rows(), after)
     rows = [(n, b, a, b - a) for n, (b, a) in counted.items()]

@@ -38,6 +38,14 @@ def fill_null_timestamps(df: DataFrame, value: str = S.MIGRATION_NULL_TIMESTAMP)
     })
 
 
+def strip_time_zone(df: DataFrame) -> DataFrame:
+    """Zoned timestamps become wall-clock timestamps without a zone (session zone applied)."""
+    return df.withColumns({
+        f.name: F.col(f.name).cast("timestamp_ntz")
+        for f in df.schema.fields if isinstance(f.dataType, T.TimestampType)
+    })
+
+
 # Clean-up applied to each table on its way into the document store.
 DEFAULT_CLEANUP: dict[str, Callable[[DataFrame], DataFrame]] = {
     "renter": dates_to_timestamps,

@@ -51,3 +51,30 @@ def test_end_to_end_run_restarts_without_redoing_steps(spark):
     assert again == first
     counts = {r.table: r for r in read_parquet(spark, os.path.join(first["purge"], "counts")).collect()}
     assert counts["film"].removed == reports.short_film_count(spark, data("sf0.001")).first()[0]
+
+
+def test_full_purge_leaves_no_orphans(spark):
+    src = data("sf0.01")
+    from reelhouse.sources.tables import Tables
+
+    target = os.path.join(tempfile.mkdtemp(prefix="reelhouse-purge-"), "out")
+    counts = {r.table: r for r in maintenance.purge_short_films(spark, src, target, full=True).collect()}
+    assert counts["payment"].removed == 0
+    t = Tables.of(spark, src)
+    written = {n: read_parquet(spark, os.path.join(target, n)) for n in counts}
+    purged = t.with_tables(**written)
+    refs = {r.child: r.orphan_rows for r in maintenance.check_references(spark, purged).collect()}
+    before = {r.child: r.orphan_rows for r in maintenance.check_references(spark, t).collect()}
+    # Removing rows never adds orphans; nulled payment references are not orphans.
+    for child in ("film_actor.film_id", "film_category.film_id", "inventory.film_id",
+                  "rental.inventory_id", "payment.rental_id"):
+        assert refs[child] <= before[child]
+
+
+def test_audit_row_counts(spark):
+    from reelhouse.operators.changes import audit_row_counts
+
+    a = {"x": spark.range(5), "y": spark.range(3)}
+    b = {"x": spark.range(2), "y": spark.range(3)}
+    got = sorted(tuple(r) for r in audit_row_counts(a, b).collect())
+    assert got == [("x", 5, 2, 3), ("y", 3, 3, 0)]
