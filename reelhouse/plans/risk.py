@@ -65,7 +65,7 @@ def rental_features(t: Tables) -> DataFrame:
     return j.withColumn("customer_late_rate", rate).withColumn("customer_returns", n - own_n).drop("_n", "_late")
 
 
-def late_model_pipeline() -> Pipeline:
+def late_model_stages() -> Pipeline:
     imputer = Imputer(inputCols=["length"], outputCols=["length_filled"], strategy="mean")
     cols = [c if c != "length" else "length_filled" for c in FEATURES]
     return Pipeline(stages=[
@@ -77,7 +77,7 @@ def late_model_pipeline() -> Pipeline:
 
 
 def train_late_model(returned: DataFrame) -> PipelineModel:
-    return late_model_pipeline().fit(returned)
+    return late_model_stages().fit(returned)
 
 
 def logit_column(model: PipelineModel) -> Column:

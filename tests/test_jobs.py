@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from conftest import data
-from reelhouse.plans import maintenance, pipeline, reports
+from reelhouse.plans import maintenance, reports, runs
 from reelhouse.sources.store import read_parquet
 
 
@@ -29,7 +29,7 @@ def test_purge_with_no_short_film_removes_nothing(spark):
 def test_apply_updates_moves_every_copy_and_rotates_every_password(spark):
     src = data("sf0.01")
     target = os.path.join(tempfile.mkdtemp(prefix="reelhouse-upd-"), "out")
-    audit = {(r.audit, r.stage): r for r in pipeline.apply_updates(spark, src, target).collect()}
+    audit = {(r.audit, r.stage): r for r in runs.apply_updates(spark, src, target).collect()}
     inventory = spark.read.parquet(os.path.join(src, "inventory.parquet"))
     moved = read_parquet(spark, os.path.join(target, "inventory"))
     assert moved.count() == inventory.count()
@@ -45,9 +45,9 @@ def test_apply_updates_moves_every_copy_and_rotates_every_password(spark):
 
 def test_end_to_end_run_restarts_without_redoing_steps(spark):
     run = os.path.join(tempfile.mkdtemp(prefix="reelhouse-e2e-"), "run")
-    first = {r.step: r.output for r in pipeline.end_to_end_run(spark, data("sf0.001"), run).collect()}
+    first = {r.step: r.output for r in runs.end_to_end_run(spark, data("sf0.001"), run).collect()}
     assert set(first) == {"migrate", "reports", "updates", "purge"}
-    again = {r.step: r.output for r in pipeline.end_to_end_run(spark, data("sf0.001"), run).collect()}
+    again = {r.step: r.output for r in runs.end_to_end_run(spark, data("sf0.001"), run).collect()}
     assert again == first
     counts = {r.table: r for r in read_parquet(spark, os.path.join(first["purge"], "counts")).collect()}
     assert counts["film"].removed == reports.short_film_count(spark, data("sf0.001")).first()[0]
