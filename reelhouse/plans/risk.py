@@ -30,8 +30,8 @@ FEATURES = ["rental_duration", "rental_rate", "length", "replacement_cost", "ren
 PRIOR_WEIGHT = 10.0
 
 
-def rental_features(t: Tables) -> DataFrame:
-    """Current rentals with model features, ``returned`` and (for returned ones) ``late``."""
+def rental_facts(t: Tables) -> DataFrame:
+    """Current rentals joined to film and renter, with ``returned`` and (for returned ones) ``late``."""
     film = t["film"].select("film_id", "rental_duration", F.col("rental_rate").cast("double").alias("rental_rate"),
                             F.col("length").cast("double").alias("length"),
                             F.col("replacement_cost").cast("double").alias("replacement_cost"))
@@ -42,7 +42,7 @@ def rental_features(t: Tables) -> DataFrame:
               "customer_id", "left")
     )
     late = (whole_days("rental_date", "return_date") > F.col("rental_duration")).cast("double")
-    base = base.select(
+    return base.select(
         "rental_id", "customer_id", "inventory_id", "rental_date", "return_date",
         F.col("rental_duration").cast("double").alias("rental_duration"),
         "rental_rate", "length", "replacement_cost",
@@ -53,10 +53,14 @@ def rental_features(t: Tables) -> DataFrame:
         F.when(F.col("return_date").isNotNull(), late).alias("late"),
         add_days("rental_date", "rental_duration").alias("due_date"),
     )
-    history = base.where("returned").groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("late").alias("_late"))
-    prior = scalar(base.where("returned"), F.avg("late")) or 0.0
-    j = base.join(history, "customer_id", "left")
+
+
+def with_customer_history(facts: DataFrame) -> DataFrame:
+    """Add each customer's smoothed late rate over returned rentals, leaving the row itself out."""
+    returned = facts.where("returned")
+    history = returned.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("late").alias("_late"))
+    prior = scalar(returned, F.avg("late")) or 0.0
+    j = facts.join(history, "customer_id", "left")
     n = F.coalesce("_n", F.lit(0)).cast("double")
     s = F.coalesce("_late", F.lit(0.0))
     own_n = F.when(F.col("returned"), F.lit(1.0)).otherwise(F.lit(0.0))
@@ -65,6 +69,11 @@ def rental_features(t: Tables) -> DataFrame:
     return j.withColumn("customer_late_rate", rate).withColumn("customer_returns", n - own_n).drop("_n", "_late")
 
 
+def rental_features(t: Tables) -> DataFrame:
+    """Current rentals with model features; the joined facts are written once and reused."""
+    return with_customer_history(materialize(rental_facts(t), "rental_facts"))
+
+
 def late_model_stages() -> Pipeline:
     imputer = Imputer(inputCols=["length"], outputCols=["length_filled"], strategy="mean")
     cols = [c if c != "length" else "length_filled" for c in FEATURES]
@@ -72,7 +81,7 @@ def late_model_stages() -> Pipeline:
         imputer,
         VectorAssembler(inputCols=cols, outputCol="raw_features", handleInvalid="keep"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="late", maxIter=50, regParam=0.001),
+        LogisticRegression(featuresCol="features", labelCol="late", maxIter=25, regParam=0.001),
     ])
 
 
@@ -118,7 +127,7 @@ def evaluate_late_model(spark: SparkSession, source, test_fraction: float = 0.2,
 
 def late_return_risk(spark: SparkSession, source) -> DataFrame:
     """Open rentals scored by the probability that they come back late, riskiest first."""
-    feats = materialize(rental_features(Tables.of(spark, source)), "late_features")
+    feats = rental_features(Tables.of(spark, source))
     model = train_late_model(feats.where("returned"))
     open_rows = feats.where(~F.col("returned"))
     return score(model, open_rows).select(

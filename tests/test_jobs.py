@@ -78,3 +78,12 @@ def test_audit_row_counts(spark):
     b = {"x": spark.range(2), "y": spark.range(3)}
     got = sorted(tuple(r) for r in audit_row_counts(a, b).collect())
     assert got == [("x", 5, 2, 3), ("y", 3, 3, 0)]
+
+
+def test_command_line_writes_a_job_result(spark, tmp_path):
+    from reelhouse.__main__ import jobs, main
+
+    assert "top_categories" in jobs() and "evaluate_late_model" not in jobs()
+    out = str(tmp_path / "top")
+    main(["top_categories", "--source", data("sf0.001"), "--output", out])
+    assert read_parquet(spark, out).count() == 3
