@@ -45,17 +45,34 @@ def check_unique(tables: Mapping[str, DataFrame], keys: Sequence[tuple[str, Sequ
 
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """One row: child rows (as stored) and distinct values whose non-null key has no parent."""
+    """One row: child rows (as stored) and distinct values whose non-null key has no parent.
+
+    Child rows are counted per key value first, so a key held by a large share
+    of the rows is combined map-side and the anti join sees one row per value.
+    """
+    per_value = (
+        child.select(column).where(F.col(column).isNotNull())
+        .groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    )
     parent_keys = parent.select(F.col(parent_column).cast(child.schema[column].dataType).alias(column))
-    missing = child.select(column).where(F.col(column).isNotNull()).join(parent_keys, column, "left_anti")
-    # Count rows per value first, so the distinct count needs no second shuffle.
-    per_value = missing.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    return per_value.agg(
+    missing = per_value.join(parent_keys, column, "left_anti")
+    return missing.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
         F.count(F.lit(1)).alias("orphan_values"),
     )
 
 
+def unknown_keys(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """Distinct non-null values of ``child.column`` that no parent row holds.
+
+    Computed from the child's distinct values, so the result is small when the
+    references mostly resolve and hot keys never travel as individual rows.
+    """
+    values = child.select(column).where(F.col(column).isNotNull()).distinct()
+    parent_keys = parent.select(F.col(parent_column).cast(child.schema[column].dataType).alias(column))
+    return values.join(parent_keys, column, "left_anti")
+
+
 def check_references(tables: Mapping[str, DataFrame], foreign_keys: Sequence[tuple[str, str, str, str]]) -> DataFrame:
     """(child, parent, orphan_rows, orphan_values) for every declared foreign key."""
     rows = [

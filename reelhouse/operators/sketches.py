@@ -28,6 +28,20 @@ def approx_distinct(df: DataFrame, key: str | Sequence[str], value: str, alias:
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value), lg_config_k)).cast("double").alias(alias))
 
 
+def approx_distinct_rolled_up(df: DataFrame, fine_key: str, value: str, mapping: DataFrame, key: str,
+                              alias: str, lg_config_k: int = 14) -> DataFrame:
+    """(key, alias): distinct ``value`` per coarse ``key``, via one sketch per ``fine_key``.
+
+    Rows are first reduced to one HyperLogLog sketch per fine key (combined
+    map-side, so hot values cost nothing extra); only the sketches are joined
+    to ``mapping`` (fine_key -> key) and merged per key.
+    """
+    sketches = df.groupBy(fine_key).agg(F.hll_sketch_agg(F.col(value), lg_config_k).alias("_sk"))
+    rolled = sketches.join(mapping.select(fine_key, key), fine_key).groupBy(key).agg(
+        F.hll_union_agg("_sk").alias("_sk"))
+    return rolled.select(key, F.hll_sketch_estimate("_sk").cast("double").alias(alias))
+
+
 def relative_quantiles(df: DataFrame, key: str, value: Column, quantiles: Sequence[tuple[str, float]],
                        alpha: float = 0.01) -> DataFrame:
     """(key, one column per quantile) within ``alpha`` relative error.

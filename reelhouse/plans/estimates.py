@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.operators.sketches import approx_distinct, relative_quantiles
+from reelhouse.operators.sketches import approx_distinct_rolled_up, relative_quantiles
 from reelhouse.operators.versions import current_rentals
 from reelhouse.sources.tables import Tables
 
@@ -13,9 +13,9 @@ from reelhouse.sources.tables import Tables
 def approx_renters_per_film(spark: SparkSession, source, lg_config_k: int = 14) -> DataFrame:
     """(film_id, renters_estimate): HyperLogLog estimate of distinct renters per rented film."""
     t = Tables.of(spark, source)
-    rented = current_rentals(t["rental"]).select("inventory_id", "customer_id").join(
-        t["inventory"].select("inventory_id", "film_id"), "inventory_id")
-    return approx_distinct(rented, "film_id", "customer_id", "renters_estimate", lg_config_k)
+    rentals = current_rentals(t["rental"]).select("inventory_id", "customer_id")
+    return approx_distinct_rolled_up(rentals, "inventory_id", "customer_id", t["inventory"], "film_id",
+                                     "renters_estimate", lg_config_k)
 
 
 def approx_rental_duration_quantiles(spark: SparkSession, source, alpha: float = 0.01) -> DataFrame:

@@ -364,23 +364,23 @@ QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC) = 1
 
 
 def rental_rule_failures(t: Tables) -> DataFrame:
-    """Rental rows with the sorted names of the basic rules they break (repeats once)."""
-    rental = t["rental"].dropDuplicates(["rental_id", "last_update"])
-
-    def known(df, key, parent, flag):
-        k = t[parent].select(F.col(key)).distinct().withColumn(flag, F.lit(True))
-        return df.join(k, key, "left")
+    """Rental rows with the sorted names of the basic rules they break (repeats once).
 
-    checked = known(rental, "inventory_id", "inventory", "_inv")
-    checked = checked.join(
-        t["renter"].select("customer_id").distinct().withColumn("_cust", F.lit(True)), "customer_id", "left")
-    checked = checked.join(
-        F.broadcast(t["staff"].select("staff_id").distinct().withColumn("_staff", F.lit(True))), "staff_id", "left")
+    For each reference, the unknown key values are found from the distinct
+    values first; the rental rows are then flagged by a join to that (usually
+    tiny) set, so no join shuffles rental rows by a hot key.
+    """
+    rental = t["rental"].dropDuplicates(["rental_id", "last_update"])
+    checked = rental
+    for column, parent, flag in (("customer_id", "renter", "_cust"), ("inventory_id", "inventory", "_inv"),
+                                 ("staff_id", "staff", "_staff")):
+        unknown = integrity.unknown_keys(rental, column, t[parent], column).withColumn(flag, F.lit(True))
+        checked = checked.join(unknown, column, "left")
     rules = [
         (F.col("return_date").isNotNull() & (F.col("return_date") < F.col("rental_date")), "return_before_rental"),
-        (F.col("_cust").isNull(), "unknown_customer"),
-        (F.col("_inv").isNull(), "unknown_inventory"),
-        (F.col("_staff").isNull(), "unknown_staff"),
+        (F.col("_cust").isNotNull(), "unknown_customer"),
+        (F.col("_inv").isNotNull(), "unknown_inventory"),
+        (F.col("_staff").isNotNull(), "unknown_staff"),
     ]
     reasons = F.filter(F.array(*[F.when(c, F.lit(n)) for c, n in rules]), lambda x: x.isNotNull())
     return checked.withColumn("reasons", reasons).select(*t["rental"].columns, "reasons")
