@@ -149,3 +149,42 @@ def test_overdue_uses_due_date(spark):
               rental=[rental(1, 1, 1, 0), rental(2, 1, 2, 10)], renter=[renter(1)])
     got = [tuple(r) for r in ledger.overdue_rentals(spark, t, as_of="2024-01-12 00:00:00").collect()]
     assert got == [(1, 1, "Ann Lee", None, "T", ts(0), ts(3), 8)]
+
+
+def test_month_three_back_wraps_years_and_leap_february():
+    import datetime as dt
+
+    from reelhouse.functions.expressions import month_three_back
+
+    assert month_three_back(dt.date(2024, 5, 31)) == (dt.date(2024, 2, 1), dt.date(2024, 2, 29))
+    assert month_three_back(dt.date(2025, 2, 10)) == (dt.date(2024, 11, 1), dt.date(2024, 11, 30))
+    assert month_three_back(dt.date(2025, 3, 1)) == (dt.date(2024, 12, 1), dt.date(2024, 12, 31))
+
+
+def test_rewards_month_includes_its_last_second(spark):
+    import datetime as dt
+
+    last = dt.datetime(2024, 2, 29, 23, 59, 59)
+    pays = [payment(i, i, 1, "6.00", 0) for i in range(1, 5)]
+    pays = [dict(p, payment_date=last) for p in pays]
+    t = build(spark, payment=pays, renter=[renter(1)])
+    got = [r.customer_id for r in ledger.rewards_report(spark, t, as_of="2024-05-02").collect()]
+    assert got == [1]
+
+
+def test_sales_by_store_keeps_two_stores_in_one_city(spark):
+    import datetime as dt
+
+    stores = [{"store_id": s, "manager_staff_id": s, "address_id": 1, "last_update": dt.datetime(2024, 1, 1)}
+              for s in (1, 2)]
+    staff = [{"staff_id": s, "first_name": "M", "last_name": str(s), "address_id": 1, "store_id": s,
+              "active": True, "username": "m"} for s in (1, 2)]
+    address = [{"address_id": 1, "address": "x", "district": "d", "city_id": 0, "phone": ""}]
+    inv = [{"inventory_id": s, "film_id": 1, "store_id": s} for s in (1, 2)]
+    rents = [rental(s, s, 1, 0, 1) for s in (1, 2)]
+    pays = [payment(s, s, 1, "2.00", 1) for s in (1, 2)]
+    t = build(spark, store=stores, staff=staff, address=address, inventory=inv, rental=rents, payment=pays,
+              nation=[{"n_nationkey": 0, "n_name": "LYON", "n_regionkey": 0}],
+              region=[{"r_regionkey": 0, "r_name": "EUROPE"}])
+    got = [tuple(r) for r in views.sales_by_store(spark, t).collect()]
+    assert got == [(1, "LYON,EUROPE", "M 1", Decimal("2.00")), (2, "LYON,EUROPE", "M 2", Decimal("2.00"))]

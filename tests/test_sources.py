@@ -105,3 +105,24 @@ def test_writer_refuses_its_own_input(spark):
     with pytest.raises(ValueError, match="input"):
         write_parquet(df.where("id > 1"), folder, mode="overwrite")
     assert spark.read.parquet(folder).count() == 5
+
+
+def test_migration_reports_empty_relations_as_skipped(spark):
+    from reelhouse.sources.tables import Tables
+
+    src = Tables.of(spark, data("sf0.001"))
+    empty = src.with_tables(film_actor=src["film_actor"].limit(0))
+    target = os.path.join(_tmp(), "docs")
+    report = {r.relation: (r.rows, r.status) for r in migration.migrate_database(spark, empty, target).collect()}
+    assert report["film_actor"] == (0, "skipped")
+    assert report["film"][1] == "written"
+
+
+def test_dump_keeps_empty_strings_apart_from_nulls(spark):
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("a", T.StringType()),
+                           T.StructField("b", T.StringType())])
+    folder = _tmp()
+    with open(os.path.join(folder, "t.dat"), "w", encoding="utf-8") as fh:
+        fh.write("1\t\t\\N\n\\.\n")
+    good, bad = load_dump(spark, folder, schema)
+    assert [tuple(r) for r in good.collect()] == [(1, "", None)] and bad.count() == 0
