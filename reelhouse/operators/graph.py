@@ -23,27 +23,33 @@ def _edges(links: DataFrame, left: str, right: str) -> DataFrame:
     return links.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct()
 
 
+def _label_sum(labels: DataFrame):
+    return labels.agg(F.sum(F.col("component").cast("decimal(38,0)")).alias("s")).first()["s"]
+
+
 def connected_components(links: DataFrame, left: str, right: str, max_rounds: int = 1000) -> DataFrame:
     """(left, component): the smallest left id reachable through shared right nodes.
 
     Min-label propagation with pointer jumping: after each left -> right ->
     left pass, a node also takes the label of its label, which roughly halves
-    long chains per round.
+    long chains per round.  Labels only decrease, so a round changed nothing
+    exactly when the sum of all labels stayed the same: one aggregate over the
+    round's labels, no join with the previous round.
     """
     edges = materialize(_edges(links, left, right), "edges")
     labels = materialize(edges.select(left).distinct().withColumn("component", F.col(left)), "labels")
+    total = _label_sum(labels)
     for _ in range(max_rounds):
         via_right = edges.join(labels, left).groupBy(right).agg(F.min("component").alias("component"))
         passed = edges.join(via_right, right).groupBy(left).agg(F.min("component").alias("component"))
         hop = passed.select(F.col(left).alias("_to"), F.col("component").alias("_hop"))
         jumped = passed.join(hop, passed["component"] == hop["_to"], "left").select(
             left, F.least("component", F.coalesce("_hop", "component")).alias("component"))
-        new = materialize(jumped, "labels")
-        changed = new.join(labels.withColumnRenamed("component", "_old"), left).where(
-            F.col("component") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
+        labels = materialize(jumped, "labels")
+        new_total = _label_sum(labels)
+        if new_total == total:
             return labels
+        total = new_total
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
@@ -51,8 +57,9 @@ def hop_distances(links: DataFrame, left: str, right: str, source: DataFrame, ma
     """(left, distance): least number of shared-right-node links from the source nodes.
 
     Breadth-first search: each round expands the frontier to its right nodes
-    not seen before, then to their left nodes not yet reached.  Unreached
-    nodes are absent.
+    not seen before, then to their left nodes not yet reached.  Each round's
+    new nodes are written once; the reached and seen sets are unions of those
+    small per-round tables, so nothing is rewritten.  Unreached nodes are absent.
     """
     edges = materialize(_edges(links, left, right), "edges")
     frontier = materialize(source.select(left).distinct(), "frontier")
@@ -66,6 +73,5 @@ def hop_distances(links: DataFrame, left: str, right: str, source: DataFrame, ma
                                .join(reached.select(left), left, "left_anti"), "frontier")
         if frontier.isEmpty():
             return reached
-        reached = materialize(reached.unionByName(frontier.withColumn("distance", F.lit(d))), "reached")
-        seen_right = materialize(seen_right, "seen")
+        reached = reached.unionByName(frontier.withColumn("distance", F.lit(d)))
     raise RuntimeError(f"search did not finish in {max_rounds} rounds")

@@ -30,6 +30,8 @@ def build_session(app_name: str = "reelhouse", master: str | None = None,
         # Stream deduplication keeps every key it has seen; RocksDB keeps that state off-heap.
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        # Concurrent jobs (the migration writes several relations at once) share the cluster.
+        .config("spark.scheduler.mode", "FAIR")
         .config("spark.ui.enabled", "false")
     )
     if shuffle_partitions:
