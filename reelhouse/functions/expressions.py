@@ -30,16 +30,6 @@ def full_name(first: "str | Column", last: "str | Column", sep: str = " ") -> Co
     return F.concat(col_or(first), F.lit(sep), col_or(last))
 
 
-def money(c: "str | Column") -> Column:
-    """An exact decimal(15,2) amount."""
-    return col_or(c).cast(MONEY)
-
-
-def money_sum(c: "str | Column") -> Column:
-    """Exact sum of a decimal column as decimal(15,2); 0 stays 0 via coalesce later."""
-    return F.sum(col_or(c)).cast(MONEY)
-
-
 def format_currency(c: "str | Column") -> Column:
     """'$' followed by the amount with two decimals and no thousands separator."""
     return F.concat(F.lit("$"), col_or(c).cast("decimal(18,2)").cast("string"))

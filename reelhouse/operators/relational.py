@@ -58,13 +58,6 @@ def anti_join(df: DataFrame, keys: DataFrame, on: str | list[str]) -> DataFrame:
     return df.join(keys, on, "left_anti")
 
 
-def flag_present(df: DataFrame, keys: DataFrame, left_key: str, right_key: str, flag: str) -> DataFrame:
-    """Add a boolean column: does ``df``'s key occur in ``keys``?"""
-    k = keys.select(F.col(right_key).alias("_fk")).distinct().withColumn(flag, F.lit(True))
-    out = df.join(k, df[left_key] == k["_fk"], "left").drop("_fk")
-    return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-
-
 def scalar(df: DataFrame, expr: Column):
     """One aggregate value of a DataFrame, brought to the driver (a single value)."""
     return df.agg(expr.alias("v")).first()["v"]

@@ -43,14 +43,6 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def remove_own_output(spark: SparkSession, path: str) -> None:
-    """Delete a folder this job wrote in the same run (never an input)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
-
-
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", count: bool = False) -> int | None:
     """Write ``df`` as Parquet; with ``count``, return the rows written (same pass)."""
     ensure_not_input(df, path)

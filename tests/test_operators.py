@@ -160,3 +160,22 @@ def test_bucketed_upsert_rewrites_only_touched_buckets(spark, tmp_path):
     expected = {k: (1, f"a{k}") for k in range(50)}
     expected.update({12: (2, "b"), 47: (3, "c"), 73: (1, "n")})
     assert got == expected
+
+
+def test_scalar_helpers_and_flat_joins(spark):
+    import datetime as dt
+
+    from reelhouse.functions.expressions import format_currency, month_end
+    from reelhouse.operators.relational import anti_join, semi_join, unwind
+    from reelhouse.plans.migration import strip_time_zone
+
+    df = spark.createDataFrame([(Decimal("1234.5"), dt.datetime(2024, 2, 10, 5))], "x decimal(6,1), ts timestamp_ntz")
+    row = df.select(format_currency("x").alias("c"), month_end("ts").alias("m")).first()
+    assert row.c == "$1234.50" and row.m == dt.date(2024, 2, 29)
+    arr = spark.createDataFrame([(1, [1, 2]), (2, []), (3, None)], "k int, a array<int>")
+    assert sorted(tuple(r) for r in unwind(arr, "a").collect()) == [(1, 1), (1, 2)]
+    keys = spark.createDataFrame([(1,), (3,)], "k int")
+    assert sorted(r.k for r in semi_join(arr, keys, "k").collect()) == [1, 3]
+    assert [r.k for r in anti_join(arr, keys, "k").collect()] == [2]
+    zoned = spark.createDataFrame([(dt.datetime(2024, 1, 1, 12),)], "t timestamp")
+    assert dict(strip_time_zone(zoned).dtypes)["t"] == "timestamp_ntz"
