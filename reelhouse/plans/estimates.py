@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.sketches import approx_distinct_rolled_up, relative_quantiles
-from reelhouse.operators.versions import current_rentals
 from reelhouse.sources.tables import Tables
 
 
 def approx_renters_per_film(spark: SparkSession, source, lg_config_k: int = 14) -> DataFrame:
     """(film_id, renters_estimate): HyperLogLog estimate of distinct renters per rented film."""
     t = Tables.of(spark, source)
-    rentals = current_rentals(t["rental"]).select("inventory_id", "customer_id")
+    rentals = t.current("rental").select("inventory_id", "customer_id")
     return approx_distinct_rolled_up(rentals, "inventory_id", "customer_id", t["inventory"], "film_id",
                                      "renters_estimate", lg_config_k)
 
@@ -21,7 +20,7 @@ def approx_renters_per_film(spark: SparkSession, source, lg_config_k: int = 14)
 def approx_rental_duration_quantiles(spark: SparkSession, source, alpha: float = 0.01) -> DataFrame:
     """(store_id, p50, p90, p99) of hours kept for returned rentals, within ``alpha`` relative error."""
     t = Tables.of(spark, source)
-    returned = current_rentals(t["rental"]).where(F.col("return_date").isNotNull()).join(
+    returned = t.current("rental").where(F.col("return_date").isNotNull()).join(
         t["inventory"].select("inventory_id", "store_id"), "inventory_id")
     micros = F.timestamp_diff("MICROSECOND", F.col("rental_date"), F.col("return_date"))
     hours = micros.cast("double") / F.lit(3_600_000_000.0)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from reelhouse.functions.expressions import MONEY, add_days, full_name, month_three_back, whole_days
 from reelhouse.operators.relational import lookup_nested
 from reelhouse.operators.rentals import activity_per_copy, copy_status, open_copies
-from reelhouse.operators.versions import current_rentals, unique_payments
 from reelhouse.plans.sql import CURRENT_RENTALS_CTE, OPEN_COPIES_CTE, UNIQUE_PAYMENTS_CTE
 from reelhouse.sources.tables import Tables
 
@@ -31,7 +30,7 @@ def inventory_in_stock(spark: SparkSession, source, inventory_id: int | None = N
     """(inventory_id, in_stock) for every copy; a never-rented copy is in stock."""
     t = Tables.of(spark, source)
     inv = _filter(t["inventory"].select("inventory_id"), inventory_id=inventory_id)
-    return copy_status(inv, t["rental"]).select("inventory_id", (~F.col("out")).alias("in_stock"))
+    return copy_status(inv, t.current("rental")).select("inventory_id", (~F.col("out")).alias("in_stock"))
 
 
 INVENTORY_IN_STOCK_SQL = f"""
@@ -46,7 +45,7 @@ def film_in_stock(spark: SparkSession, source, film_id: int | None = None,
     """Copies in stock per film and store (anti join against open rentals)."""
     t = Tables.of(spark, source)
     inv = _filter(t["inventory"], film_id=film_id, store_id=store_id)
-    return inv.join(open_copies(t["rental"]), "inventory_id", "left_anti").select(
+    return inv.join(open_copies(t.current("rental")), "inventory_id", "left_anti").select(
         "film_id", "store_id", "inventory_id")
 
 
@@ -62,7 +61,7 @@ def film_not_in_stock(spark: SparkSession, source, film_id: int | None = None,
     """Copies currently rented out per film and store (semi join to open rentals)."""
     t = Tables.of(spark, source)
     inv = _filter(t["inventory"], film_id=film_id, store_id=store_id)
-    return inv.join(open_copies(t["rental"]), "inventory_id", "left_semi").select(
+    return inv.join(open_copies(t.current("rental")), "inventory_id", "left_semi").select(
         "film_id", "store_id", "inventory_id")
 
 
@@ -77,7 +76,7 @@ def inventory_held_by_customer(spark: SparkSession, source) -> DataFrame:
     """(inventory_id, customer_id) of the latest open rental of each copy, else null."""
     t = Tables.of(spark, source)
     holders = (
-        current_rentals(t["rental"]).where(F.col("return_date").isNull())
+        t.current("rental").where(F.col("return_date").isNull())
         .groupBy("inventory_id")
         .agg(F.max_by("customer_id", F.struct("rental_date", "rental_id")).alias("customer_id"))
     )
@@ -97,7 +96,7 @@ SELECT i.inventory_id, h.customer_id FROM inventory i LEFT JOIN h ON h.inventory
 def store_film_availability(spark: SparkSession, source) -> DataFrame:
     """Per store and film: copies held, copies out and copies available."""
     t = Tables.of(spark, source)
-    status = copy_status(t["inventory"].select("inventory_id", "film_id", "store_id"), t["rental"])
+    status = copy_status(t["inventory"].select("inventory_id", "film_id", "store_id"), t.current("rental"))
     return (
         status.groupBy("store_id", "film_id")
         .agg(F.count(F.lit(1)).alias("copies"), F.count_if("out").alias("out"))
@@ -118,7 +117,7 @@ def _rentals_with_film(t: Tables) -> DataFrame:
     """Current rentals joined to their copy and film (missing copies or films drop out)."""
     inv = t["inventory"].select("inventory_id", "film_id")
     film = t["film"].select("film_id", "rental_duration", "rental_rate", "title")
-    return current_rentals(t["rental"]).join(inv, "inventory_id").join(film, "film_id")
+    return t.current("rental").join(inv, "inventory_id").join(film, "film_id")
 
 
 def late_fees(spark: SparkSession, source, fee_per_day: str = "1.00") -> DataFrame:
@@ -168,7 +167,7 @@ def customer_balance(spark: SparkSession, source, as_of: str = DEFAULT_BALANCE_A
         F.sum(late).cast(MONEY).alias("late_fees"),
     )
     paid = (
-        unique_payments(t["payment"]).where(F.col("payment_date") <= cutoff)
+        t.current("payment").where(F.col("payment_date") <= cutoff)
         .groupBy("customer_id").agg(F.sum("amount").cast(MONEY).alias("payments"))
     )
     zero = F.lit(0).cast(MONEY)
@@ -220,7 +219,7 @@ def rewards_report(spark: SparkSession, source, as_of: str | dt.date = "2025-12-
     t = Tables.of(spark, source)
     day = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     first, last = month_three_back(day)
-    pay = unique_payments(t["payment"])
+    pay = t.current("payment")
     in_month = pay.where(F.to_date("payment_date").between(F.lit(first), F.lit(last)))
     qualifying = (
         in_month.groupBy("customer_id")
@@ -246,11 +245,11 @@ SELECT * FROM renter WHERE customer_id IN (SELECT customer_id FROM q)
 def store_scorecard(spark: SparkSession, source) -> DataFrame:
     """One row per store: copies, current rentals, copies out and revenue of its copies."""
     t = Tables.of(spark, source)
-    status = copy_status(t["inventory"].select("inventory_id", "store_id"), t["rental"])
+    status = copy_status(t["inventory"].select("inventory_id", "store_id"), t.current("rental"))
     stock = status.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("copies"), F.count_if("out").alias("copies_out"))
     activity = (
-        activity_per_copy(t["payment"], t["rental"])
+        activity_per_copy(t.current("payment"), t.current("rental"))
         .join(t["inventory"].select("inventory_id", "store_id"), "inventory_id")
         .groupBy("store_id").agg(F.sum("rentals").alias("rentals"), F.sum("revenue").alias("revenue"))
     )
@@ -326,7 +325,7 @@ WHERE o.due_date < TIMESTAMP '2026-01-01 00:00:00'
 def unpaid_rentals(spark: SparkSession, source) -> DataFrame:
     """Returned current rentals that no payment row names."""
     t = Tables.of(spark, source)
-    returned = current_rentals(t["rental"]).where(F.col("return_date").isNotNull())
+    returned = t.current("rental").where(F.col("return_date").isNotNull())
     paid = t["payment"].select("rental_id")
     return returned.join(paid, "rental_id", "left_anti").select(
         "rental_id", "customer_id", "rental_date", "return_date")
@@ -356,10 +355,10 @@ def monthly_store_revenue(spark: SparkSession, source) -> DataFrame:
     """Payments and exact revenue per owning store and calendar month."""
     t = Tables.of(spark, source)
     month = F.trunc(F.to_date("payment_date"), "month")
-    pay = unique_payments(t["payment"]).withColumn("month", month)
+    pay = t.current("payment").withColumn("month", month)
     per_rental = pay.groupBy("rental_id", "month").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("revenue"))
-    rentals = current_rentals(t["rental"]).select("rental_id", "inventory_id")
+    rentals = t.current("rental").select("rental_id", "inventory_id")
     per_copy = per_rental.join(rentals, "rental_id").groupBy("inventory_id", "month").agg(
         F.sum("payments").alias("payments"), F.sum("revenue").alias("revenue"))
     return (
@@ -382,7 +381,7 @@ def category_rentals_and_sales(spark: SparkSession, source) -> DataFrame:
     """Per category id: rentals and payments of its films, zero for categories with none."""
     t = Tables.of(spark, source)
     per_film = (
-        activity_per_copy(t["payment"], t["rental"])
+        activity_per_copy(t.current("payment"), t.current("rental"))
         .join(t["inventory"].select("inventory_id", "film_id"), "inventory_id")
         .groupBy("film_id").agg(F.sum("rentals").alias("rentals"), F.sum("revenue").alias("revenue"))
         .join(t["film"].select("film_id"), "film_id", "left_semi")
@@ -420,7 +419,7 @@ FROM category c LEFT JOIN rc ON rc.category_id = c.category_id LEFT JOIN sc ON s
 def customer_rentals_nested(spark: SparkSession, source) -> DataFrame:
     """Each renter with its current rentals embedded as an array sorted by rental_id."""
     t = Tables.of(spark, source)
-    cur = current_rentals(t["rental"]).select(
+    cur = t.current("rental").select(
         "customer_id", "rental_id", "rental_date", "inventory_id", "return_date", "staff_id")
     return lookup_nested(t["renter"].select("customer_id"), cur, "customer_id", "customer_id", "rentals",
                          ["rental_id", "rental_date", "inventory_id", "return_date", "staff_id"])

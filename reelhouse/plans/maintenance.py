@@ -15,7 +15,7 @@ from reelhouse import schema as S
 from reelhouse.functions.expressions import secret_text, sha256_hex
 from reelhouse.functions.text import STOP_WORDS, WORD_PATTERN, search_text, term_positions
 from reelhouse.operators import changes, integrity
-from reelhouse.operators.versions import current_rentals, unique_payments
+from reelhouse.operators.versions import unique_payments
 from reelhouse.plans.reports import short_films
 from reelhouse.session import join, new_run_dir
 from reelhouse.sources import bucketed

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from reelhouse.functions.expressions import MONEY
 from reelhouse.operators.relational import page_rows, top_k
 from reelhouse.operators.rentals import rentals_per_copy
-from reelhouse.operators.versions import current_rentals, unique_payments
 from reelhouse.plans.sql import CURRENT_RENTALS_CTE, UNIQUE_PAYMENTS_CTE
 from reelhouse.sources.tables import Tables
 
@@ -84,7 +83,7 @@ def revenue_per_staff(spark: SparkSession, source) -> DataFrame:
     """Exact payment totals per staff member, largest first, with names."""
     t = Tables.of(spark, source)
     totals = (
-        unique_payments(t["payment"]).groupBy("staff_id")
+        t.current("payment").groupBy("staff_id")
         .agg(F.sum("amount").cast(MONEY).alias("total_revenue"))
     )
     staff = F.broadcast(t["staff"].select("staff_id", "first_name", "last_name"))
@@ -106,7 +105,7 @@ GROUP BY p.staff_id, s.first_name, s.last_name
 def top_customers_by_rentals(spark: SparkSession, source, k: int = 10) -> DataFrame:
     """The k customers with the most current rentals, with names (null if unknown)."""
     t = Tables.of(spark, source)
-    counts = current_rentals(t["rental"]).groupBy("customer_id").agg(F.count(F.lit(1)).alias("rental_count"))
+    counts = t.current("rental").groupBy("customer_id").agg(F.count(F.lit(1)).alias("rental_count"))
     ranked = top_k(counts, k, [F.desc("rental_count"), F.asc("customer_id")])
     names = t["renter"].select("customer_id", "first_name", "last_name")
     return (
@@ -135,7 +134,7 @@ def top_customers_by_spending(spark: SparkSession, source, k: int = 10, join_fir
     known customers.
     """
     t = Tables.of(spark, source)
-    totals = unique_payments(t["payment"]).groupBy("customer_id").agg(
+    totals = t.current("payment").groupBy("customer_id").agg(
         F.sum("amount").cast(MONEY).alias("total_spent"))
     renter = t["renter"].select("customer_id", "first_name", "last_name", "store_id")
     order = [F.desc("total_spent"), F.asc("customer_id")]
@@ -159,7 +158,7 @@ FROM s JOIN renter r ON r.customer_id = s.customer_id
 
 def film_rental_counts(t: Tables) -> DataFrame:
     """(film_id, total_rentals) over current rentals of existing copies of existing films."""
-    per_copy = rentals_per_copy(t["rental"])
+    per_copy = rentals_per_copy(t.current("rental"))
     per_film = (
         per_copy.join(t["inventory"].select("inventory_id", "film_id"), "inventory_id")
         .groupBy("film_id").agg(F.sum("rentals").alias("total_rentals"))
@@ -268,7 +267,7 @@ def short_film_rentals(spark: SparkSession, source, max_length: int = 60) -> Dat
     t = Tables.of(spark, source)
     short = short_films(t["film"], max_length).select("film_id")
     copies = t["inventory"].select("inventory_id", "film_id").join(short, "film_id", "left_semi")
-    counted = rentals_per_copy(t["rental"]).join(copies, "inventory_id", "left_semi")
+    counted = rentals_per_copy(t.current("rental")).join(copies, "inventory_id", "left_semi")
     return counted.agg(F.coalesce(F.sum("rentals"), F.lit(0)).cast("bigint").alias("total_short_film_rentals"))
 
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.expressions import add_days, whole_days
 from reelhouse.operators.relational import scalar
-from reelhouse.operators.versions import current_rentals
 from reelhouse.sources.store import materialize
 from reelhouse.sources.tables import Tables
 
@@ -36,7 +35,7 @@ def rental_facts(t: Tables) -> DataFrame:
                             F.col("length").cast("double").alias("length"),
                             F.col("replacement_cost").cast("double").alias("replacement_cost"))
     base = (
-        current_rentals(t["rental"]).join(t["inventory"].select("inventory_id", "film_id"), "inventory_id")
+        t.current("rental").join(t["inventory"].select("inventory_id", "film_id"), "inventory_id")
         .join(film, "film_id")
         .join(t["renter"].select("customer_id", F.col("activebool").cast("double").alias("active")),
               "customer_id", "left")

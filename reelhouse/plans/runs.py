@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelhouse.operators.relational import page_rows
 from reelhouse.plans import maintenance, migration, reports
 from reelhouse.session import join, new_run_dir
-from reelhouse.sources.store import is_complete, read_parquet, write_parquet
+from reelhouse.sources.store import is_complete, materialize, read_parquet, write_parquet
 from reelhouse.sources.tables import Tables
 
 SAMPLE_STORE = maintenance.SAMPLE_STORE
@@ -36,6 +36,17 @@ def report_frames(spark: SparkSession, t: Tables) -> dict[str, DataFrame]:
     }
 
 
+def with_shared_extracts(t: Tables) -> Tables:
+    """``t`` with its current rentals and unique payments written once, for many reports to share.
+
+    Each report would otherwise reduce the two largest tables again (one
+    full shuffle each); written once, every later report reads the reduced
+    copies.
+    """
+    return t.with_current(rental=materialize(t.current("rental"), "current_rental"),
+                          payment=materialize(t.current("payment"), "unique_payment"))
+
+
 def print_reports(frames: dict[str, DataFrame], show: bool = True) -> DataFrame:
     """Print each report (they are small by construction) and return (report, rows)."""
     spark = next(iter(frames.values())).sparkSession
@@ -55,7 +66,7 @@ def run_reports(spark: SparkSession, source, documents: str | None = None, show:
     if documents is None:
         documents = join(new_run_dir(spark, "run_reports"), "documents")
         migration.migrate_database(spark, source, documents)
-    t = migration.migrated_tables(spark, documents)
+    t = with_shared_extracts(migration.migrated_tables(spark, documents))
     return print_reports(report_frames(spark, t), show)
 
 
@@ -128,7 +139,7 @@ def end_to_end_run(spark: SparkSession, source, run_dir: str | None = None, show
         _finish(spark, run_dir, "migrate", f"{report.count()} relations", documents)
     migrated = migration.migrated_tables(spark, documents)
     if _step_output(spark, run_dir, "reports") is None:
-        counts = print_reports(report_frames(spark, migrated), show)
+        counts = print_reports(report_frames(spark, with_shared_extracts(migrated)), show)
         _finish(spark, run_dir, "reports", f"{counts.count()} reports", documents)
     updates = _step_output(spark, run_dir, "updates")
     if updates is None:

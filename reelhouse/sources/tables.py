@@ -20,10 +20,12 @@ class Tables(Mapping):
     """Lazy name -> DataFrame mapping over a folder of Parquet tables."""
 
     def __init__(self, spark: SparkSession, root: str | None = None,
-                 frames: Mapping[str, DataFrame] | None = None):
+                 frames: Mapping[str, DataFrame] | None = None,
+                 current: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._current: dict[str, DataFrame] = dict(current or {})
 
     @classmethod
     def of(cls, spark: SparkSession, source: "str | Tables | Mapping[str, DataFrame]") -> "Tables":
@@ -56,6 +58,27 @@ class Tables(Mapping):
 
     def with_tables(self, **frames: DataFrame) -> "Tables":
         """A copy in which the given tables replace (or add to) the current ones."""
-        out = Tables(self.spark, self.root, self._frames)
+        kept = {k: v for k, v in self._current.items() if k not in frames}
+        out = Tables(self.spark, self.root, self._frames, kept)
         out._frames.update(frames)
         return out
+
+    def current(self, name: str) -> DataFrame:
+        """The current form of an extract: one row per rental_id, or per payment_id.
+
+        Derived once per :class:`Tables` (the same DataFrame is handed out
+        again, so one plan can reuse its exchange), unless a precomputed one
+        was given with :meth:`with_current`.
+        """
+        if name not in self._current:
+            from reelhouse.operators.versions import current_rentals, unique_payments
+
+            derive = {"rental": current_rentals, "payment": unique_payments}[name]
+            self._current[name] = derive(self[name])
+        return self._current[name]
+
+    def with_current(self, **frames: DataFrame) -> "Tables":
+        """A copy that uses the given, already reduced extracts as their current form."""
+        out = Tables(self.spark, self.root, self._frames, self._current)
+        out._current.update(frames)
+        return out
