@@ -14,6 +14,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,7 +86,13 @@ def late_model_stages() -> Pipeline:
 
 
 def train_late_model(returned: DataFrame) -> PipelineModel:
-    return late_model_stages().fit(returned)
+    """Fit the pipeline; the training rows are kept in memory (spilling to disk) while the
+    imputer, scaler and regression each pass over them, and released afterwards."""
+    rows = returned.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return late_model_stages().fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def logit_column(model: PipelineModel) -> Column:
