@@ -36,6 +36,10 @@ JSON_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+# Upper bound on documents per output file, so very large collections come out
+# as many bounded files rather than a few huge ones.
+MAX_DOCUMENTS_PER_FILE = 2_000_000
+
 MANIFEST = "_manifest"
 _MANIFEST_SCHEMA = "relation string, rows bigint, status string, attempt string, schema string"
 
@@ -72,7 +76,8 @@ def write_collection(df: DataFrame, target: str, relation: str) -> tuple[int, st
     path = join(target, relation, attempt)
     ensure_not_input(df, path)
     obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.options(**JSON_OPTIONS).json(path)
+    (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.options(**JSON_OPTIONS)
+     .option("maxRecordsPerFile", MAX_DOCUMENTS_PER_FILE).json(path))
     rows = int(obs.get["rows"])
     status = "written" if rows > 0 else "skipped"
     entry = spark.createDataFrame(
