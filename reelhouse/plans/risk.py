@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,40 +74,51 @@ def rental_features(t: Tables) -> DataFrame:
     return with_customer_history(materialize(rental_facts(t), "rental_facts"))
 
 
-def late_model_stages() -> Pipeline:
+def late_model_stages() -> tuple[Imputer, VectorAssembler, LogisticRegression]:
+    """Imputer for missing lengths, feature assembly, and the regression.
+
+    The regression standardizes features internally (its penalty applies in
+    standardized space) and reports coefficients on the original scale, so no
+    separate scaling stage or pass is needed.
+    """
     imputer = Imputer(inputCols=["length"], outputCols=["length_filled"], strategy="mean")
     cols = [c if c != "length" else "length_filled" for c in FEATURES]
-    return Pipeline(stages=[
-        imputer,
-        VectorAssembler(inputCols=cols, outputCol="raw_features", handleInvalid="keep"),
-        StandardScaler(inputCol="raw_features", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="late", maxIter=25, regParam=0.001),
-    ])
+    assembler = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep")
+    lr = LogisticRegression(featuresCol="features", labelCol="late", maxIter=25, regParam=0.001,
+                            standardization=True)
+    return imputer, assembler, lr
 
 
 def train_late_model(returned: DataFrame) -> PipelineModel:
-    """Fit the pipeline; the training rows are kept in memory (spilling to disk) while the
-    imputer, scaler and regression each pass over them, and released afterwards."""
-    rows = returned.persist(StorageLevel.MEMORY_AND_DISK)
+    """Fit the model on returned rentals.
+
+    Only the assembled feature vector and the label are kept (in memory,
+    spilling to disk) for the regression's passes, so each L-BFGS step reads
+    two narrow columns instead of re-deriving the features from the wide rows.
+    """
+    imputer, assembler, lr = late_model_stages()
+    imputer_model = imputer.fit(returned)
+    training = assembler.transform(imputer_model.transform(returned)).select("features", "late")
+    training = training.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return late_model_stages().fit(rows)
+        return PipelineModel(stages=[imputer_model, assembler, lr.fit(training)])
     finally:
-        rows.unpersist()
+        training.unpersist()
 
 
 def logit_column(model: PipelineModel) -> Column:
-    """The fitted model as one column expression: intercept + sum(w_i * x_i / std_i).
+    """The fitted model as one column expression: intercept + sum(w_i * x_i).
 
     Scoring with a plain expression keeps it inside whole-stage code
     generation, and the task closures do not carry the fitted model objects.
     """
-    imputer, _, scaler, lr = model.stages
+    imputer, _, lr = model.stages
     mean_length = imputer.surrogateDF.first()["length"]
     cols = [F.coalesce(F.col(c), F.lit(mean_length)) if c == "length" else F.col(c) for c in FEATURES]
     terms = [F.lit(float(lr.intercept))]
-    for c, w, sd in zip(cols, lr.coefficients.toArray(), scaler.std.toArray()):
-        if sd > 0:
-            terms.append(F.coalesce(c.cast("double"), F.lit(0.0)) * F.lit(float(w) / float(sd)))
+    for c, w in zip(cols, lr.coefficients.toArray()):
+        if w != 0.0:
+            terms.append(F.coalesce(c.cast("double"), F.lit(0.0)) * F.lit(float(w)))
     return reduce(lambda x, y: x + y, terms)
 
 
