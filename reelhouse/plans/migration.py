@@ -84,7 +84,7 @@ def relation_frames(spark: SparkSession, source, cleanup: Mapping[str, Callable]
 
 
 def migrate_database(spark: SparkSession, source, target: str | None = None, overwrite: bool = False,
-                     cleanup: Mapping[str, Callable] | None = None, parallel: int = 4) -> DataFrame:
+                     cleanup: Mapping[str, Callable] | None = None, parallel: int = 8) -> DataFrame:
     """Copy every table and view into collections under ``target``; report documents per relation.
 
     A target holding a finished migration is an error unless ``overwrite``
