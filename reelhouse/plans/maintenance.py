@@ -389,21 +389,34 @@ def rental_rule_failures(t: Tables) -> DataFrame:
 def validate_rentals(spark: SparkSession, source, target: str | None = None) -> DataFrame:
     """Split the rental extract into clean rows and quarantined rows with reasons.
 
-    Writes ``clean`` and ``quarantine`` under ``target`` in one pass over the
-    checked rows (cached briefly between the two writes) and returns the
-    quarantine as (rental_id, last_update, reasons).
+    The checked rows are written once, partitioned by outcome, so a single
+    pass over the extract produces both tables: ``clean_rentals(spark,
+    target)`` (rows that break no rule) and ``quarantined_rentals(spark,
+    target)``.  Returns the quarantine as (rental_id, last_update, reasons).
     """
     t = Tables.of(spark, source)
     target = target or new_run_dir(spark, "validate_rentals")
-    checked = rental_rule_failures(t)
-    base = join(target, "checked")
-    write_parquet(checked, base)
-    checked = read_parquet(spark, base)
-    clean = checked.where(F.size("reasons") == 0).drop("reasons")
-    bad = checked.where(F.size("reasons") > 0).select("rental_id", "last_update", "reasons")
-    write_parquet(clean, join(target, "clean"))
-    write_parquet(bad, join(target, "quarantine"))
-    return read_parquet(spark, join(target, "quarantine"))
+    checked = rental_rule_failures(t).withColumn(
+        "outcome", F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine")))
+    checked.write.partitionBy("outcome").parquet(join(target, "checked"))
+    return quarantined_rentals(spark, target, checked.schema)
+
+
+def clean_rentals(spark: SparkSession, target: str, schema=None) -> DataFrame:
+    """The rental rows that a :func:`validate_rentals` run into ``target`` passed."""
+    return _checked_outcome(spark, target, "clean", schema).drop("reasons")
+
+
+def quarantined_rentals(spark: SparkSession, target: str, schema=None) -> DataFrame:
+    """(rental_id, last_update, reasons) for the rows a run into ``target`` quarantined."""
+    return _checked_outcome(spark, target, "quarantine", schema).select("rental_id", "last_update", "reasons")
+
+
+def _checked_outcome(spark: SparkSession, target: str, outcome: str, schema=None) -> DataFrame:
+    # Reading the folder gives the partition column back; the filter prunes to one partition.
+    # An empty extract leaves no partition folders, so its schema must be given to read it.
+    checked = read_parquet(spark, join(target, "checked"), schema)
+    return checked.where(F.col("outcome") == outcome).drop("outcome")
 
 
 VALIDATE_RENTALS_SQL = """

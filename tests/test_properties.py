@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from conftest import data
 from reelhouse.operators.changes import upsert_latest
 from reelhouse.operators.relational import lookup_nested, unwind
-from reelhouse.plans import ledger
+from reelhouse.plans import ledger, maintenance
 from reelhouse.sources.dump import load_dump
 from reelhouse.sources.tables import Tables
 
@@ -30,6 +30,20 @@ def test_nested_lookup_then_unwind_equals_flat_join(spark):
     assert flat_from_nested.exceptAll(flat).count() == 0 and flat.exceptAll(flat_from_nested).count() == 0
 
 
+def test_clean_and_quarantined_rentals_partition_the_extract(spark):
+    src = data("odd")
+    target = os.path.join(tempfile.mkdtemp(prefix="validate-"), "out")
+    quarantined = maintenance.validate_rentals(spark, src, target)
+    clean = maintenance.clean_rentals(spark, target)
+    rental = Tables.of(spark, src)["rental"]
+    assert clean.columns == rental.columns
+    keys = ["rental_id", "last_update"]
+    distinct = rental.dropDuplicates(keys).select(*keys)
+    assert clean.count() + quarantined.count() == distinct.count()
+    assert clean.select(*keys).intersect(quarantined.select(*keys)).count() == 0
+    assert quarantined.where(F.size("reasons") == 0).count() == 0
+
+
 def test_in_stock_and_out_partition_inventory(spark):
     src = data("odd")
     inn = ledger.film_in_stock(spark, src).select("inventory_id")
