@@ -7,6 +7,8 @@ overwritten.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
@@ -297,18 +299,22 @@ def purge_short_films(spark: SparkSession, source, target: str | None = None, ma
     """Write film and rental without short films and their rentals; report rows before and after.
 
     Input rows are counted in the same pass that writes the output.  With
-    ``full`` the copies and link rows go too (see :func:`purge_plan`).
+    ``full`` the copies and link rows go too (see :func:`purge_plan`).  The
+    tables are written as concurrent Spark jobs.
     """
     t = Tables.of(spark, source)
     target = target or new_run_dir(spark, "purge_short_films")
-    counted = {}
     names = ("film", "rental", "inventory", "film_actor", "film_category", "payment") if full else ("film", "rental")
-    for name in names:
+
+    def purge_one(name: str) -> tuple[str, int, int]:
         before = RowCounter(t[name])
         kept = purge_plan(t.with_tables(**{name: before.df}), max_length, full)[name]
         after = write_parquet(kept, join(target, name), count=True)
-        counted[name] = (before.rows(), after)
-    rows = [(n, b, a, b - a) for n, (b, a) in counted.items()]
+        return name, before.rows(), after
+
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        counted = list(pool.map(purge_one, names))
+    rows = [(n, b, a, b - a) for n, b, a in counted]
     return spark.createDataFrame(rows, "table string, before bigint, after bigint, removed bigint")
 
 
