@@ -14,6 +14,13 @@ Layout::
 The current table is, for every bucket, its copy in the newest finished
 version that holds it.  An upsert that stops half way leaves a version
 without ``_SUCCESS`` that readers ignore; nothing is deleted or overwritten.
+
+Each upsert adds a version, so a long-running stream gathers many of them.
+:func:`compact` writes every current bucket into one full version (marked
+``_FULL``); readers start from the newest full version and never look at
+older ones, so finding the current buckets costs the versions written since
+the last compaction, not the table's whole history.  The versions before a
+full one are no longer read and may be removed by whoever keeps the storage.
 """
 
 from __future__ import annotations
@@ -34,6 +41,9 @@ _BUCKET = re.compile(r"^bucket=(-?\d+)$")
 # Keys per bucket when none is given.
 DEFAULT_WIDTH = 1_000_000
 
+# Marker of a version that holds every bucket of the table.
+_FULL = "_FULL"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -42,15 +52,29 @@ def _fs(spark: SparkSession, path: str):
 
 
 def _finished_versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """Finished versions, oldest first, from the newest full version on."""
     fs, hpath = _fs(spark, table)
     if not fs.exists(hpath):
         return []
-    out = []
+    named = []
     for st in fs.listStatus(hpath):
         m = _VERSION.match(st.getPath().getName())
-        if m and st.isDirectory() and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append((int(m.group(1)), join(table, st.getPath().getName())))
-    return sorted(out)
+        if m and st.isDirectory():
+            named.append((int(m.group(1)), st.getPath().getName()))
+    by_number: dict[int, list[str]] = {}
+    for number, name in named:
+        by_number.setdefault(number, []).append(name)
+    out = []
+    # Newest first, stopping at the first full version.  A full version
+    # covers every version with its number: it is written after they finish.
+    for number in sorted(by_number, reverse=True):
+        finished = [n for n in sorted(by_number[number]) if fs.exists(hpath.suffix(f"/{n}/_SUCCESS"))]
+        full = [n for n in finished if fs.exists(hpath.suffix(f"/{n}/{_FULL}"))]
+        if full:
+            out.append((number, join(table, full[0])))
+            break
+        out.extend((number, join(table, n)) for n in reversed(finished))
+    return out[::-1]
 
 
 def latest_version_number(spark: SparkSession, table: str) -> int:
@@ -114,3 +138,25 @@ def upsert(spark: SparkSession, table: str, updates: DataFrame, key: str, order_
         return True
     finally:
         newest.unpersist()
+
+
+def compact(spark: SparkSession, table: str, schema: T.StructType) -> bool:
+    """Write every current bucket into one full version; return False for a new table.
+
+    The full version takes the number of the newest finished version, so a
+    stream numbering its upserts by batch id keeps its numbers, and an upsert
+    finishing during the compaction (a higher number) is still applied over
+    it by readers.  Rows keep the bucket they were read from; the copy is a
+    scan and a write with no shuffle.  Nothing is deleted.
+    """
+    last = latest_version_number(spark, table)
+    buckets = current_buckets(spark, table)
+    if not buckets:
+        return False
+    rows = spark.read.schema(schema).parquet(*buckets.values()).withColumn(
+        "bucket", F.regexp_extract(F.col("_metadata.file_path"), r"/bucket=(-?\d+)/", 1).cast("bigint"))
+    out = join(table, f"v{last:08d}-{uuid.uuid4().hex[:8]}")
+    rows.select(*schema.names, "bucket").write.partitionBy("bucket").parquet(out)
+    fs, hpath = _fs(spark, out)
+    fs.create(hpath.suffix(f"/{_FULL}"), False).close()
+    return True

@@ -68,16 +68,24 @@ def _versioned_sink(table: str):
 
 def rental_upsert_stream(spark: SparkSession, source_path: str, table: str, checkpoint: str,
                          once: bool = True, max_files_per_trigger: int | None = None,
-                         width: int = bucketed.DEFAULT_WIDTH) -> StreamingQuery:
+                         width: int = bucketed.DEFAULT_WIDTH,
+                         compact_every: int | None = None) -> StreamingQuery:
     """Start a stream that upserts each micro-batch of rental rows into the current table.
 
     Per rental_id the row with the greatest last_update wins, so a version
     arriving after a newer one changes nothing, and neither does a repeat.
+    With ``compact_every`` = n, every n-th batch also compacts the table into
+    one full version (:func:`reelhouse.sources.bucketed.compact`), so the
+    versions a batch must look through stay fewer than n however long the
+    stream runs.  Compaction copies the whole table, so n is best set to
+    hundreds of batches on a large table.
     """
     rows = table_stream(spark, source_path, TABLE_SCHEMAS["rental"], max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         bucketed.upsert(batch.sparkSession, table, batch, "rental_id", "last_update", width, version=batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            bucketed.compact(batch.sparkSession, table, TABLE_SCHEMAS["rental"])
 
     return _start(rows, merge, checkpoint, "append", once, "rental_upsert")
 
@@ -123,7 +131,8 @@ def _table_path(source: str, name: str) -> str:
 
 
 def stream_rental_upsert(spark: SparkSession, source: str, run_dir: str | None = None,
-                         max_files_per_trigger: int | None = None, width: int = bucketed.DEFAULT_WIDTH) -> DataFrame:
+                         max_files_per_trigger: int | None = None, width: int = bucketed.DEFAULT_WIDTH,
+                         compact_every: int | None = None) -> DataFrame:
     """Run the rental upsert stream over everything available and return the current table.
 
     Calling it again with the same ``run_dir`` resumes from the checkpoint.
@@ -131,7 +140,8 @@ def stream_rental_upsert(spark: SparkSession, source: str, run_dir: str | None =
     run_dir = run_dir or new_run_dir(spark, "stream_rental_upsert")
     table = join(run_dir, "rental")
     _run(rental_upsert_stream(spark, _table_path(source, "rental"), table, join(run_dir, "_checkpoint"),
-                              max_files_per_trigger=max_files_per_trigger, width=width))
+                              max_files_per_trigger=max_files_per_trigger, width=width,
+                              compact_every=compact_every))
     return bucketed.read_current(spark, table, TABLE_SCHEMAS["rental"])
 
 

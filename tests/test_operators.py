@@ -162,6 +162,33 @@ def test_bucketed_upsert_rewrites_only_touched_buckets(spark, tmp_path):
     assert got == expected
 
 
+def test_bucketed_compaction_keeps_rows_and_shortens_history(spark, tmp_path):
+    from reelhouse.sources import bucketed
+
+    schema = "k bigint, u int, v string"
+    table = str(tmp_path / "t")
+    assert not bucketed.compact(spark, table, spark.createDataFrame([], schema).schema)
+    # Negative keys land in a negative bucket; key 5 changes in every batch.
+    batches = [[(-3, 0, "neg"), (5, 0, "a"), (25, 0, "x")], [(5, 1, "b"), (14, 0, "y")], [(5, 2, "c")]]
+    for number, rows in enumerate(batches):
+        bucketed.upsert(spark, table, spark.createDataFrame(rows, schema), "k", "u", width=10, version=number)
+    df_schema = spark.createDataFrame([], schema).schema
+    before = sorted(bucketed.read_current(spark, table, df_schema).collect())
+    assert bucketed.compact(spark, table, df_schema)
+    assert len(bucketed._finished_versions(spark, table)) == 1
+    assert bucketed.latest_version_number(spark, table) == 2
+    assert sorted(bucketed.read_current(spark, table, df_schema).collect()) == before
+    assert sorted(bucketed.current_buckets(spark, table)) == [-1, 0, 1, 2]
+    # A replayed batch is still skipped, and the next one lands over the full version.
+    assert not bucketed.upsert(spark, table, spark.createDataFrame([(5, 9, "z")], schema), "k", "u",
+                               width=10, version=2)
+    assert bucketed.upsert(spark, table, spark.createDataFrame([(25, 1, "w")], schema), "k", "u",
+                           width=10, version=3)
+    got = {r.k: (r.u, r.v) for r in bucketed.read_current(spark, table, df_schema).collect()}
+    assert got == {-3: (0, "neg"), 5: (2, "c"), 14: (0, "y"), 25: (1, "w")}
+    assert len(bucketed._finished_versions(spark, table)) == 2
+
+
 def test_scalar_helpers_and_flat_joins(spark):
     import datetime as dt
 

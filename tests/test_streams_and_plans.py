@@ -42,6 +42,24 @@ def test_stream_restart_neither_loses_nor_repeats(spark, name, table, sql):
     assert rows_of(final) == sql_rows(duck_for(src), sql)
 
 
+def test_compacting_upsert_stream_keeps_the_answer_and_few_versions(spark):
+    from reelhouse.sources import bucketed
+
+    src = data("odd")
+    folder = tempfile.mkdtemp(prefix="reelhouse-stream-")
+    _write_parts(src, folder, "rental", 5, range(0, 3))
+    run = tempfile.mkdtemp(prefix="reelhouse-run-")
+    # Narrow buckets so that the batches touch several of them.
+    kwargs = dict(run_dir=run, max_files_per_trigger=1, width=50, compact_every=2)
+    streams.stream_rental_upsert(spark, folder, **kwargs)
+    _write_parts(src, folder, "rental", 5, range(3, 5))
+    final = streams.stream_rental_upsert(spark, folder, **kwargs)
+    assert rows_of(final) == sql_rows(duck_for(src), streams.STREAM_RENTAL_UPSERT_SQL)
+    # Five batches, full versions after the second and the fourth: the fourth's and the fifth's are read.
+    versions = bucketed._finished_versions(spark, os.path.join(run, "rental"))
+    assert [n for n, _ in versions] == [3, 4]
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
