@@ -416,11 +416,20 @@ FROM category c LEFT JOIN rc ON rc.category_id = c.category_id LEFT JOIN sc ON s
 """
 
 
-def customer_rentals_nested(spark: SparkSession, source) -> DataFrame:
-    """Each renter with its current rentals embedded as an array sorted by rental_id."""
+# rental_ids per sorted piece of a customer's array (see lookup_nested's chunk_width).
+NESTED_RENTAL_ID_RANGE = 1_000_000
+
+
+def customer_rentals_nested(spark: SparkSession, source, chunk_width: int | None = NESTED_RENTAL_ID_RANGE) -> DataFrame:
+    """Each renter with its current rentals embedded as an array sorted by rental_id.
+
+    The arrays are sorted in rental_id ranges first, so the house account's
+    large array is sorted by many tasks and only concatenated by one.
+    """
     t = Tables.of(spark, source)
     cur = t.current("rental").select(
         "customer_id", "rental_id", "rental_date", "inventory_id", "return_date", "staff_id")
     return lookup_nested(t["renter"].select("customer_id"), cur, "customer_id", "customer_id", "rentals",
-                         ["rental_id", "rental_date", "inventory_id", "return_date", "staff_id"])
+                         ["rental_id", "rental_date", "inventory_id", "return_date", "staff_id"],
+                         chunk_width=chunk_width)
 

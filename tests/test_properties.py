@@ -30,6 +30,30 @@ def test_nested_lookup_then_unwind_equals_flat_join(spark):
     assert flat_from_nested.exceptAll(flat).count() == 0 and flat.exceptAll(flat_from_nested).count() == 0
 
 
+def test_chunked_nested_lookup_equals_single_step(spark):
+    t = Tables.of(spark, data("odd"))
+    renter = t["renter"].select("customer_id")
+    cur = t.current("rental").select("customer_id", "rental_id", "inventory_id", "return_date")
+    fields = ["rental_id", "inventory_id", "return_date"]
+    whole = lookup_nested(renter, cur, "customer_id", "customer_id", "rentals", fields)
+    # Narrow ranges, so that most customers' arrays are joined from several pieces.
+    chunked = lookup_nested(renter, cur, "customer_id", "customer_id", "rentals", fields, chunk_width=7)
+    assert chunked.schema == whole.schema
+    got = {r.customer_id: r.rentals for r in chunked.collect()}
+    want = {r.customer_id: r.rentals for r in whole.collect()}
+    assert got == want and any(len(v) > 7 for v in want.values())
+
+
+def test_chunked_nested_lookup_orders_pieces_with_nulls_and_negatives(spark):
+    renter = spark.createDataFrame([(1,), (2,)], "customer_id bigint")
+    rows = [(1, 30, "c"), (1, -4, "a"), (1, None, "n"), (1, 3, "b"), (1, 31, "d")]
+    right = spark.createDataFrame(rows, "customer_id bigint, k bigint, v string")
+    got = {r.customer_id: [(x.k, x.v) for x in r.items]
+           for r in lookup_nested(renter, right, "customer_id", "customer_id", "items", ["k", "v"],
+                                  chunk_width=10).collect()}
+    assert got == {1: [(None, "n"), (-4, "a"), (3, "b"), (30, "c"), (31, "d")], 2: []}
+
+
 def test_clean_and_quarantined_rentals_partition_the_extract(spark):
     src = data("odd")
     target = os.path.join(tempfile.mkdtemp(prefix="validate-"), "out")
