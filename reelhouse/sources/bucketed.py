@@ -21,6 +21,11 @@ Each upsert adds a version, so a long-running stream gathers many of them.
 older ones, so finding the current buckets costs the versions written since
 the last compaction, not the table's whole history.  The versions before a
 full one are no longer read and may be removed by whoever keeps the storage.
+
+A table has one writer at a time (one stream, or one batch upsert): two
+upserts running together would take the same version number and one could
+hide the other's copy of a shared bucket.  A compaction may run beside the
+writer.
 """
 
 from __future__ import annotations
