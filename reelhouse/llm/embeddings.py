@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.links import components
-from reelhouse.llm.tables import read_table
+from reelhouse.llm.tables import one_per_id, read_table
 from reelhouse.sources.store import materialize
 
 # The cells are fitted on at most this many vectors for each of at most MAX_CELLS cells.
@@ -100,13 +100,15 @@ def _linked_in_block(vectors: np.ndarray, others: np.ndarray, ids: np.ndarray, o
 def near_duplicates(vectors: DataFrame, similarity: float = 0.98) -> DataFrame:
     """(vec_id, n_links, component_id, kept): vectors of one label linked by their cosine, in double precision.
 
-    ``vectors`` needs a unique integer vec_id, label and embedding; other columns are left out.
+    ``vectors`` needs an integer vec_id, label and embedding; other columns are
+    left out, and so are rows without an id.  Rows that share an id are one vector.
     A vector links with nothing if its label is null or it is null, empty,
     zero or holds a null or non-finite component; it is kept.  Vectors of
     different lengths don't link.  Equal vectors are compared once and count
     as often as they occur.
     """
-    rows = vectors.select(F.col("vec_id").cast("long"), "label", F.col("embedding").cast("array<double>").alias("embedding"))
+    rows = one_per_id(vectors.select(
+        F.col("vec_id").cast("long"), "label", F.col("embedding").cast("array<double>").alias("embedding")), "vec_id")
     usable = rows.where(
         "label IS NOT NULL AND embedding IS NOT NULL AND exists(embedding, x -> x <> 0)"
         " AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity'))")

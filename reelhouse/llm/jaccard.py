@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.links import components
-from reelhouse.llm.tables import read_table
+from reelhouse.llm.tables import one_per_id, read_table
 from reelhouse.sources.store import materialize
 
 WORDS = 5
@@ -253,8 +253,9 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def similar_documents(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id): the smallest doc_id that each document is linked with, directly or not.
 
-    ``docs`` needs a unique integer doc_id and text; other columns are left
-    out.  A text that is null, empty or white space has no shingles and links
+    ``docs`` needs an integer doc_id and text; other columns are left out, and
+    so are rows without an id.  Rows that share an id are one document, with
+    the smallest of their texts.  A text that is null, empty or white space has no shingles and links
     with nothing; one of fewer than five words is a single shingle.
 
     Documents with equal sets are one from the start.  Each of the others is
@@ -262,7 +263,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     nearly all near copies; then every pair that still stands in different
     groups and that a tree lets through is compared.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    texts = one_per_id(docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")))
     signed = materialize(signatures(texts), "signatures")
     same = ["n_shingles", "set_a", "set_b"]
     firsts = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))

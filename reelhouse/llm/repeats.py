@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.suffix_array import byte_words, equal_neighbours, suffix_order
-from reelhouse.llm.tables import join_small, read_table
+from reelhouse.llm.tables import join_small, one_per_id, read_table
 from reelhouse.sources.store import materialize
 
 GRAM = 24
@@ -297,16 +297,19 @@ def _sort_blocks(strings: DataFrame, length: int) -> DataFrame:
         sort, "doc_id long, start long, count int")
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool = False) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept): every document without the bytes of repeated strings.
 
-    ``docs`` needs a unique integer doc_id and text (null: empty); other columns
-    are left out.  ``kept`` holds the remaining UTF-8 bytes; a cut may fall inside a character.  The
-    strings are judged on the input, not on what is left of it.
+    ``docs`` needs an integer doc_id and text (null: empty); other columns are
+    left out, and so are rows without an id.  Rows that share an id are one
+    document, with the smallest of their texts.  The strings are judged on the
+    input, not on what is left of it.  ``kept`` holds the remaining UTF-8
+    bytes; a cut may fall inside a character, unless ``whole_characters`` keeps
+    every character of which a byte remains.
     """
     if length < GRAM + 8:
         raise ValueError(f"length must be at least {GRAM + 8}")
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    texts = one_per_id(docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")))
     runs = materialize(_find_runs(texts, length), "runs")
     settled = materialize(_settle_equal_runs(runs), "settled-runs")
     asked = settled.where("anchor IS NOT NULL")
@@ -330,6 +333,9 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 np.add.at(edges, starts, 1)
                 np.add.at(edges, starts + batch.column(3)[row].values.to_numpy() + length - 1, -1)
                 covered = np.cumsum(edges[:-1]) > 0
+                if whole_characters:
+                    first = (text & 0xC0) != 0x80
+                    covered = np.logical_and.reduceat(covered, np.flatnonzero(first))[np.cumsum(first) - 1]
                 removed.append(int(covered.sum()))
                 spans.append(int(covered[0]) + int((covered[1:] & ~covered[:-1]).sum()))
                 kept.append(text[~covered].tobytes())

@@ -18,3 +18,15 @@ def join_small(rows: DataFrame, small: DataFrame, on: list[str], how: str = "inn
     if small.count() <= _BROADCAST_ROWS:
         small = F.broadcast(small)
     return rows.join(small, on, how)
+
+
+def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``rows`` without those that have no id, and with one row for each id: the one with the smallest other values.
+
+    Ids are counted first, without the other columns; only if some repeat are whole rows grouped.
+    """
+    rows = rows.where(F.col(key).isNotNull())
+    if rows.groupBy(key).count().where("count > 1").isEmpty():
+        return rows
+    others = [c for c in rows.columns if c != key]
+    return rows.groupBy(key).agg(F.min(F.struct(*others)).alias("least")).select(key, *(F.col("least")[c].alias(c) for c in others))
