@@ -6,7 +6,7 @@ fall into each of ``GROUPS`` hash groups.  The counts are a point; the summed
 minima of two points bound the overlap of the sets from above.  Points are
 packed into a tree whose nodes hold the largest count of each group, so whole
 nodes are passed over at once.  The pairs that survive are verified on the
-texts.
+sets.
 
 For long documents the counts of unrelated texts look alike, so one tree over
 the whole corpus would let nearly all pairs through.  The points are therefore
@@ -35,10 +35,11 @@ BLOCKINGS, AGREEING = 28, 3
 # Documents link when NUMERATOR * (sizes of both sets) <= DENOMINATOR * overlap: a similarity of 0.75.
 NUMERATOR, DENOMINATOR = 3, 7
 
-# Bytes of text hashed at once, entries of a tree node, points of a block compared in one task.
+# Bytes of text hashed at once, entries of a tree node, documents and shingles of a block compared in one task.
 _CHUNK = 1 << 19
 _NODE = 32
 _BLOCK = 4096
+_BLOCK_SHINGLES = 4_000_000
 # Partners that a document is compared with in one task.
 _PARTNERS = 500
 
@@ -101,8 +102,8 @@ def shingle_sets(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """First row, bytes and ends of stretches of neighbouring texts; a long text stands alone."""
-    column = column.cast(pa.binary())
-    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64)
+    column = column.cast(pa.large_binary())
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     row = 0
     while row < len(column):
@@ -111,8 +112,14 @@ def _text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray
         row = upto
 
 
+def group_counts(text: np.ndarray, hashes: np.ndarray, texts: int) -> np.ndarray:
+    """The point of every text: how many of its shingles fall into each hash group."""
+    group = ((hashes >> np.uint64(40)) % np.uint64(GROUPS)).astype(np.int64)
+    return np.bincount(text * GROUPS + group, minlength=texts * GROUPS).reshape(texts, GROUPS)
+
+
 def signatures(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, set_a, set_b, blocks, counts): size, fingerprints, blocks and point of every set.
+    """(doc_id, n_shingles, set_a, set_b, blocks): size, fingerprints and blocks of every set.
 
     Two sets are equal when n_shingles, set_a and set_b are.
     """
@@ -134,15 +141,12 @@ def signatures(docs: DataFrame) -> DataFrame:
                             blocks[full, i] = _mix(blocks[full, i] + least + np.uint64(i), _PLACES[j])
                     sums[0, full] = np.add.reduceat(hashes, first)
                     sums[1, full] = np.add.reduceat(_mix(hashes, _MIXES[0]), first)
-                group = (hashes >> np.uint64(40)) % np.uint64(GROUPS)
-                counts = np.bincount(text * GROUPS + group.astype(np.int64), minlength=rows * GROUPS).astype("<u4").reshape(rows, GROUPS)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(row, rows), pa.array(size), pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * BLOCKINGS), pa.array(blocks.ravel().view(np.int64))),
-                    pa.array([c.tobytes() for c in counts], pa.binary())],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "blocks", "counts"])
+                    pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * BLOCKINGS), pa.array(blocks.ravel().view(np.int64)))],
+                    names=["doc_id", "n_shingles", "set_a", "set_b", "blocks"])
 
-    return docs.mapInArrow(sign, "doc_id long, n_shingles long, set_a long, set_b long, blocks array<long>, counts binary")
+    return docs.mapInArrow(sign, "doc_id long, n_shingles long, set_a long, set_b long, blocks array<long>")
 
 
 def _minima(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -176,44 +180,79 @@ def tree_pairs(points: np.ndarray, others: np.ndarray) -> Iterator[tuple[np.ndar
             yield row + near[a], entries[b]
 
 
-def _surviving_pairs(members: DataFrame) -> DataFrame:
-    """(a, b): pairs of one block, of different groups so far, that the block's tree lets through.
+def _shared(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many members each of the ``others`` shares with ``own``; all are sorted and none is empty."""
+    every = np.concatenate(others)
+    found = own[np.minimum(np.searchsorted(own, every), len(own) - 1)] == every
+    return np.add.reduceat(found.astype(np.int64), np.cumsum([0, *map(len, others[:-1])]))
+
+
+def linked_in_block(sets: list[np.ndarray], points: np.ndarray, groups: np.ndarray,
+                    left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
+    """Similar pairs between the rows ``left`` and ``right`` that join different groups; the rest would add nothing."""
+    groups, out = groups.copy(), []
+    for a, b in tree_pairs(points[left], points[right]):
+        a, b = left[a], right[b]
+        open_pairs = groups[a] != groups[b]
+        a, b = a[open_pairs], b[open_pairs]
+        for i in np.unique(a):
+            near = b[a == i]
+            near = near[groups[near] != groups[i]]
+            if not len(near):
+                continue
+            sizes = np.array([len(sets[j]) for j in near])
+            similar = DENOMINATOR * _shared(sets[i], [sets[j] for j in near]) >= NUMERATOR * (len(sets[i]) + sizes)
+            for j in near[similar]:
+                if groups[j] != groups[i]:
+                    out.append((i, j))
+                    groups[groups == groups[j]] = groups[i]
+    return out
+
+
+def _linked_in_blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """(a, b): similar documents of one block that stood in different groups; at most one pair for each document.
 
-    ``members`` has block, doc_id, root and counts.  A block with more than
-    ``_BLOCK`` documents is dealt into parts, and every two parts meet in a task of their own.
+    ``members`` has block, doc_id, root and n_shingles.  A block with more
+    than ``_BLOCK`` documents or ``_BLOCK_SHINGLES`` shingles is dealt into
+    parts, and every two parts meet in a task of their own.
     """
-    sizes = members.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("int").alias("parts"))
+    sizes = members.groupBy("block").agg(F.ceil(F.greatest(
+        F.count(F.lit(1)) / _BLOCK, F.sum("n_shingles") / _BLOCK_SHINGLES)).cast("int").alias("parts"))
     dealt = members.join(sizes, "block").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        "block", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "doc_id", "root", "counts")
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).join(texts, "doc_id").select(
+        "block", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "doc_id", "root", "text")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, key = [], None
+        held, key, size = [], None, 0
         for batch in batches:
             for row in zip(*(batch.column(i).to_pylist() for i in range(7)), strict=True):
                 if row[:3] != key:
-                    yield from survivors(held, key)
-                    held, key = [], row[:3]
+                    if size > _CHUNK:
+                        yield links(held)
+                        held, size = [], 0
+                    key = row[:3]
                 held.append(row)
-        yield from survivors(held, key)
-
-    def survivors(rows: list[tuple], key: tuple | None) -> Iterator[pa.RecordBatch]:
-        if len(rows) < 2:
-            return
+                size += len(row[6])
+        if held:
+            yield links(held)
+
+    def links(rows: list[tuple]) -> pa.RecordBatch:
+        sets, points = [], []
+        for _, data, ends in _text_chunks(pa.array([r[6] for r in rows], pa.large_string())):
+            text, hashes = shingle_sets(data, ends)
+            sets += np.split(hashes, np.searchsorted(text, np.arange(1, len(ends))))
+            points.append(group_counts(text, hashes, len(ends)))
+        points = np.concatenate(points)
         part, doc, root = (np.array([r[i] for r in rows]) for i in (3, 4, 5))
-        points = np.frombuffer(b"".join(r[6] for r in rows), "<u4").reshape(len(rows), GROUPS).astype(np.int64)
-        left, right = np.flatnonzero(part == key[1]), np.flatnonzero(part == key[2])
-        if not len(left) or not len(right):
-            return
-        for a, b in tree_pairs(points[left], points[right]):
-            a, b = left[a], right[b]
-            keep = (root[a] != root[b]) & ((doc[a] < doc[b]) | (key[1] != key[2]))
-            if keep.any():
-                low, high = np.minimum(doc[a], doc[b])[keep], np.maximum(doc[a], doc[b])[keep]
-                yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], names=["a", "b"])
+        firsts = [i for i, r in enumerate(rows) if not i or r[:3] != rows[i - 1][:3]]
+        found = []
+        for a, b in zip(firsts, [*firsts[1:], len(rows)], strict=True):
+            own = np.arange(a, b)
+            found += linked_in_block(sets, points, root, own[part[a:b] == rows[a][1]], own[part[a:b] == rows[a][2]])
+        pairs = np.array(found, np.int64).reshape(-1, 2)
+        return pa.RecordBatch.from_arrays([pa.array(doc[pairs[:, 0]]), pa.array(doc[pairs[:, 1]])], names=["a", "b"])
 
-    return dealt.repartition("block", "low", "high").sortWithinPartitions("block", "low", "high").mapInArrow(
-        search, "a long, b long").distinct()
+    return dealt.repartition("block", "low", "high").sortWithinPartitions("block", "low", "high").mapInArrow(search, "a long, b long")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -260,15 +299,15 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     Documents with equal sets are one from the start.  Each of the others is
     first compared with the document it shares most blocks with, which joins
-    nearly all near copies; then every pair that still stands in different
-    groups and that a tree lets through is compared.
+    nearly all near copies; then every pair of a block that still stands in
+    different groups and that the block's tree lets through is compared.
     """
     texts = one_per_id(docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")))
     signed = materialize(signatures(texts), "signatures")
     same = ["n_shingles", "set_a", "set_b"]
     firsts = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
     members = signed.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select(
-        "doc_id", "counts", F.explode("blocks").alias("block"))
+        "doc_id", "n_shingles", F.explode("blocks").alias("block"))
     shared = members.groupBy("block").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     members = materialize(members.join(shared, "block"), "blocks")
     texts = materialize(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "block-texts")
@@ -278,8 +317,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     groups = components(links, "a", "b").select(F.col("node").alias("doc_id"), "root")
     open_members = members.join(groups, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
     mixed = open_members.groupBy("block").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s").select("block")
-    pairs = materialize(_surviving_pairs(open_members.join(mixed, "block", "left_semi")), "surviving-pairs")
-    links = links.unionByName(_verified(pairs, texts))
+    links = links.unionByName(_linked_in_blocks(open_members.join(mixed, "block", "left_semi"), texts))
     groups = components(links, "a", "b").select(F.col("node").alias("first"), "root")
     return signed.join(firsts, same, "left").join(groups, "first", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "first", "doc_id").alias("component_id"))
