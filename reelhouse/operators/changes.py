@@ -60,11 +60,15 @@ def update_by_key(df: DataFrame, changes: DataFrame, key: str | Sequence[str],
     return joined.select(*out)
 
 
-def update_where(df: DataFrame, assignments: Mapping[str, object], condition: Column | None = None) -> DataFrame:
+def update_where(df: DataFrame, assignments: Mapping[str, object], condition: Column | None = None,
+                 stamp_column: str | None = None, stamp: Column | None = None) -> DataFrame:
     """Set columns on every row where ``condition`` is true (all rows when None).
 
-    Rows where the condition is false or unknown keep their values.
+    Rows where the condition is false or unknown keep their values.  With
+    ``stamp_column``, the other rows also get ``stamp`` there.
     """
+    if stamp_column is not None:
+        assignments = {**assignments, stamp_column: stamp}
     hit = F.lit(True) if condition is None else F.coalesce(condition, F.lit(False))
     new = {}
     for c, v in assignments.items():

@@ -66,7 +66,7 @@ def relative_quantiles(df: DataFrame, key: str, value: Column, quantiles: Sequen
     total = Window.partitionBy(key)
     cum = hist.withColumn("_cum", F.sum("_n").over(w)).withColumn("_tot", F.sum("_n").over(total))
     # Representative value of a bucket: 2 * gamma^i / (gamma + 1), signed.
-    mag = F.lit(2.0) * F.pow(F.lit(gamma), F.abs(F.col("_k")).cast("double")) / F.lit(gamma + 1)
+    mag = F.lit(2.0) * F.pow(F.lit(gamma), (F.col("_s") * F.col("_k")).cast("double")) / F.lit(gamma + 1)
     rep = F.when(F.col("_s") == 0, F.lit(0.0)).otherwise(F.col("_s") * mag)
     aggs = []
     for name, q in quantiles:

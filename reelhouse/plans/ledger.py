@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.expressions import MONEY, add_days, full_name, month_three_back, whole_days
 from reelhouse.operators.relational import lookup_nested
 from reelhouse.operators.rentals import activity_per_copy, copy_status, open_copies
+from reelhouse.operators.versions import unique_payments
 from reelhouse.plans.sql import CURRENT_RENTALS_CTE, OPEN_COPIES_CTE, UNIQUE_PAYMENTS_CTE
 from reelhouse.sources.tables import Tables
 
@@ -219,8 +220,9 @@ def rewards_report(spark: SparkSession, source, as_of: str | dt.date = "2025-12-
     t = Tables.of(spark, source)
     day = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     first, last = month_three_back(day)
-    pay = t.current("payment")
-    in_month = pay.where(F.to_date("payment_date").between(F.lit(first), F.lit(last)))
+    # A plain time range reaches the scan; repeats are identical, so they may be removed after it.
+    start, end = (F.lit(str(d)).cast("timestamp_ntz") for d in (first, last + dt.timedelta(days=1)))
+    in_month = unique_payments(t["payment"].where((F.col("payment_date") >= start) & (F.col("payment_date") < end)))
     qualifying = (
         in_month.groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"))

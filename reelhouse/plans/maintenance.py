@@ -21,7 +21,7 @@ from reelhouse.operators.versions import unique_payments
 from reelhouse.plans.reports import short_films
 from reelhouse.session import join, new_run_dir
 from reelhouse.sources import bucketed
-from reelhouse.sources.store import read_parquet, write_parquet
+from reelhouse.sources.store import materialize, read_parquet, write_parquet
 from reelhouse.sources.tables import Tables
 
 
@@ -369,18 +369,28 @@ QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC) = 1
 """
 
 
+# Unknown key values that are sent to every task; more are joined by a shuffle.
+_BROADCAST_KEYS = 1_000_000
+
+
 def rental_rule_failures(t: Tables) -> DataFrame:
-    """Rental rows with the sorted names of the basic rules they break (repeats once).
+    """Every rental row of the extract with the sorted names of the basic rules it breaks.
 
-    For each reference, the unknown key values are found from the distinct
-    values first; the rental rows are then flagged by a join to that (usually
-    tiny) set, so no join shuffles rental rows by a hot key.
+    One pass over the extract finds the values used as references; those
+    without a parent are written.  They are usually few, so no join shuffles
+    rental rows by a hot key.
     """
-    rental = t["rental"].dropDuplicates(["rental_id", "last_update"])
+    rental = t["rental"]
+    parents = {"customer_id": ("renter", "_cust"), "inventory_id": ("inventory", "_inv"), "staff_id": ("staff", "_staff")}
+    used = materialize(rental.select(F.explode(F.array(*(
+        F.struct(F.lit(c).alias("column"), F.col(c).alias("key")) for c in parents))).alias("r")).select("r.*").where(
+        "key IS NOT NULL").distinct(), "used-keys")
     checked = rental
-    for column, parent, flag in (("customer_id", "renter", "_cust"), ("inventory_id", "inventory", "_inv"),
-                                 ("staff_id", "staff", "_staff")):
-        unknown = integrity.unknown_keys(rental, column, t[parent], column).withColumn(flag, F.lit(True))
+    for column, (parent, flag) in parents.items():
+        unknown = materialize(used.where(F.col("column") == column).select(F.col("key").alias(column)).join(
+            t[parent].select(column), column, "left_anti").withColumn(flag, F.lit(True)), "unknown-keys")
+        if unknown.count() <= _BROADCAST_KEYS:
+            unknown = F.broadcast(unknown)
         checked = checked.join(unknown, column, "left")
     rules = [
         (F.col("return_date").isNotNull() & (F.col("return_date") < F.col("rental_date")), "return_before_rental"),
@@ -414,8 +424,9 @@ def clean_rentals(spark: SparkSession, target: str, schema=None) -> DataFrame:
 
 
 def quarantined_rentals(spark: SparkSession, target: str, schema=None) -> DataFrame:
-    """(rental_id, last_update, reasons) for the rows a run into ``target`` quarantined."""
-    return _checked_outcome(spark, target, "quarantine", schema).select("rental_id", "last_update", "reasons")
+    """(rental_id, last_update, reasons) for the rows a run into ``target`` quarantined, repeats once."""
+    return _checked_outcome(spark, target, "quarantine", schema).select(
+        "rental_id", "last_update", "reasons").distinct()
 
 
 def _checked_outcome(spark: SparkSession, target: str, outcome: str, schema=None) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from reelhouse import schema as S
 from reelhouse.plans import views
-from reelhouse.sources.documents import MANIFEST, exists, manifest, read_collection, write_collection
+from reelhouse.sources.documents import exists, manifest, migration_start, read_collection, start_migration, write_collection
 from reelhouse.sources.tables import Tables
 
 
@@ -88,9 +88,9 @@ def migrate_database(spark: SparkSession, source, target: str | None = None, ove
     """Copy every table and view into collections under ``target``; report documents per relation.
 
     A target holding a finished migration is an error unless ``overwrite``
-    (which starts a fresh set of attempts beside the old ones); a target
-    holding an unfinished one is resumed, redoing only relations that were not
-    completely written.  Up to ``parallel`` relations are written at once as
+    (which starts a fresh set of attempts beside the old ones).  An unfinished
+    one, an overwrite included, is resumed, redoing only relations that were
+    not completely written.  Up to ``parallel`` relations are written at once as
     concurrent Spark jobs, so small relations do not leave the cluster idle.
     Returns (relation, rows, status).
     """
@@ -98,18 +98,13 @@ def migrate_database(spark: SparkSession, source, target: str | None = None, ove
 
     target = target or new_run_dir(spark, "migrate_database")
     frames = relation_frames(spark, source, cleanup)
-    names = list(frames)
-    done = set()
-    if exists(spark, target):
-        if not exists(spark, f"{target}/{MANIFEST}"):
-            if not overwrite:
-                raise FileExistsError(f"{target} exists and is not a migration target; pass overwrite=True")
-        else:
-            finished = {r["relation"] for r in manifest(spark, target).select("relation").collect()}
-            if finished >= set(names) and not overwrite:
-                raise FileExistsError(f"{target} already holds a finished migration; pass overwrite=True")
-            done = set() if overwrite else finished
-    pending = [n for n in names if n not in done]
+    started, pending = migration_start(spark, target), unfinished(spark, target)
+    if started is None or not pending:
+        if exists(spark, target) and not overwrite:
+            held = "is not a migration target" if started is None else "already holds a finished migration"
+            raise FileExistsError(f"{target} {held}; pass overwrite=True")
+        start_migration(spark, target)
+        pending = list(frames)
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         list(pool.map(lambda n: write_collection(frames[n], target, n), pending))
     report = manifest(spark, target).groupBy("relation").agg(
@@ -117,29 +112,16 @@ def migrate_database(spark: SparkSession, source, target: str | None = None, ove
     return report.select("relation", F.col("rows").cast("bigint"), "status")
 
 
+def unfinished(spark: SparkSession, target: str) -> list[str]:
+    """Relations that the newest migration into ``target`` has not completely written."""
+    written, started = set(), migration_start(spark, target)
+    if started is not None:
+        done = manifest(spark, target).where(F.col("attempt") >= started)
+        written = {r["relation"] for r in done.select("relation").collect()}
+    return [name for name, _ in list_relations() if name not in written]
+
+
 def migrated_tables(spark: SparkSession, target: str) -> Tables:
     """The migrated collections as a :class:`Tables` (read back with their schemas)."""
     frames = {name: read_collection(spark, target, name) for name, _ in list_relations()}
     return Tables(spark, frames=frames)
-
-
-def migrate_database_report_sql() -> str:
-    """Expected (relation, rows, status) for a migration of the source tables."""
-    parts = [f"SELECT '{t}' AS relation, count(*) AS rows FROM {t}" for t in S.RENTAL_TABLES]
-    for name in VIEWS:
-        parts.append(f"SELECT '{name}', count(*) FROM ({_VIEW_SQL[name]})")
-    body = "\nUNION ALL\n".join(parts)
-    return f"SELECT relation, rows, CASE WHEN rows > 0 THEN 'written' ELSE 'skipped' END AS status FROM ({body})"
-
-
-_VIEW_SQL = {
-    "customer_list": views.CUSTOMER_LIST_SQL,
-    "staff_list": views.STAFF_LIST_SQL,
-    "film_list": views.FILM_LIST_SQL,
-    "nicer_but_slower_film_list": views.NICER_BUT_SLOWER_FILM_LIST_SQL,
-    "actor_info": views.ACTOR_INFO_SQL,
-    "sales_by_film_category": views.SALES_BY_FILM_CATEGORY_SQL,
-    "sales_by_store": views.SALES_BY_STORE_SQL,
-}
-
-MIGRATE_DATABASE_SQL = migrate_database_report_sql()

@@ -135,8 +135,9 @@ def end_to_end_run(spark: SparkSession, source, run_dir: str | None = None, show
     documents = _step_output(spark, run_dir, "migrate")
     if documents is None:
         documents = join(run_dir, "documents")
-        report = migration.migrate_database(spark, source, documents)
-        _finish(spark, run_dir, "migrate", f"{report.count()} relations", documents)
+        if migration.unfinished(spark, documents):
+            migration.migrate_database(spark, source, documents)
+        _finish(spark, run_dir, "migrate", f"{len(migration.list_relations())} relations", documents)
     migrated = migration.migrated_tables(spark, documents)
     if _step_output(spark, run_dir, "reports") is None:
         counts = print_reports(report_frames(spark, with_shared_extracts(migrated)), show)

@@ -39,6 +39,7 @@ from pyspark.sql import types as T
 
 from reelhouse.operators.versions import latest_version
 from reelhouse.session import join
+from reelhouse.sources.store import materialize
 
 _VERSION = re.compile(r"^v(\d+)-[0-9a-f]+$")
 _BUCKET = re.compile(r"^bucket=(-?\d+)$")
@@ -113,43 +114,38 @@ def bucket_of(key: str, width: int):
 
 
 def upsert(spark: SparkSession, table: str, updates: DataFrame, key: str, order_col: str,
-           width: int = DEFAULT_WIDTH, version: int | None = None) -> bool:
+           width: int = DEFAULT_WIDTH) -> bool:
     """Merge ``updates`` into ``table``: per key, the row with the greatest ``order_col`` wins.
 
-    Only buckets that receive rows are read and rewritten.  With ``version``
-    (e.g. a micro-batch id), an upsert whose version is already finished is
-    skipped, so a replayed batch changes nothing.  Returns True if it wrote.
+    Only buckets that receive rows are read and rewritten, each by one task
+    into one file.  Applying the same updates again changes no row, so a
+    replayed micro-batch is harmless.  Returns True if it wrote.
     """
-    last = latest_version_number(spark, table)
-    if version is not None and version <= last:
-        return False
-    number = last + 1 if version is None else version
     schema = updates.schema
-    newest = latest_version(updates, key, order_col).withColumn("bucket", bucket_of(key, width)).persist()
-    try:
-        # The set of touched buckets is small: a few key ranges per batch.
-        touched = [r.bucket for r in newest.select("bucket").distinct().collect()]
-        if not touched:
-            return False
-        existing = current_buckets(spark, table)
-        prev_paths = [existing[b] for b in touched if b in existing]
-        if prev_paths:
-            prev = spark.read.schema(schema).parquet(*prev_paths).withColumn("bucket", bucket_of(key, width))
-            merged = latest_version(prev.unionByName(newest), [key, "bucket"], order_col)
-        else:
-            merged = newest
-        out = join(table, f"v{number:08d}-{uuid.uuid4().hex[:8]}")
-        merged.select(*schema.names, "bucket").write.partitionBy("bucket").parquet(out)
-        return True
-    finally:
-        newest.unpersist()
+
+    def newest(rows: DataFrame) -> DataFrame:
+        # Shuffled by bucket alone, which also serves the aggregate per key and the write.
+        return latest_version(rows.withColumn("bucket", bucket_of(key, width)).repartition("bucket"), [key, "bucket"], order_col)
+
+    reduced = materialize(newest(updates), "updates")
+    # The set of touched buckets is small: a few key ranges per batch.
+    touched = [r.bucket for r in reduced.select("bucket").distinct().collect()]
+    if not touched:
+        return False
+    existing = current_buckets(spark, table)
+    prev_paths = [existing[b] for b in touched if b in existing]
+    merged = reduced.select(*schema.names)
+    if prev_paths:
+        merged = merged.unionByName(spark.read.schema(schema).parquet(*prev_paths))
+    out = join(table, f"v{latest_version_number(spark, table) + 1:08d}-{uuid.uuid4().hex[:8]}")
+    newest(merged).select(*schema.names, "bucket").write.partitionBy("bucket").parquet(out)
+    return True
 
 
 def compact(spark: SparkSession, table: str, schema: T.StructType) -> bool:
     """Write every current bucket into one full version; return False for a new table.
 
-    The full version takes the number of the newest finished version, so a
-    stream numbering its upserts by batch id keeps its numbers, and an upsert
+    The full version takes the number of the newest finished version, so an upsert
     finishing during the compaction (a higher number) is still applied over
     it by readers.  Rows keep the bucket they were read from; the copy is a
     scan and a write with no shuffle.  Nothing is deleted.

@@ -41,6 +41,7 @@ JSON_OPTIONS = {
 MAX_DOCUMENTS_PER_FILE = 2_000_000
 
 MANIFEST = "_manifest"
+STARTS = "_starts"
 _MANIFEST_SCHEMA = "relation string, rows bigint, status string, attempt string, schema string"
 
 
@@ -55,6 +56,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def start_migration(spark: SparkSession, target: str) -> None:
+    """Mark that a migration into ``target`` starts now; collections written before don't belong to it."""
+    fs, hpath = _fs(spark, join(target, STARTS, f"{time.time_ns():020d}"))
+    fs.create(hpath, False).close()
+
+
+def migration_start(spark: SparkSession, target: str) -> str | None:
+    """When the newest migration into ``target`` started, comparable with attempts; None if none did.
+
+    Collections written without a migration count as the work of one that began before them.
+    """
+    fs, hpath = _fs(spark, join(target, STARTS))
+    if fs.exists(hpath):
+        return max(st.getPath().getName() for st in fs.listStatus(hpath))
+    return "" if exists(spark, join(target, MANIFEST)) else None
+
+
 def manifest(spark: SparkSession, target: str) -> DataFrame:
     """(relation, rows, status, attempt, schema) of every completely written relation."""
     fs, hpath = _fs(spark, join(target, MANIFEST))

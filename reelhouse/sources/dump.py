@@ -91,7 +91,8 @@ def parse_dump(lines: DataFrame, schema: T.StructType) -> DataFrame:
     The end marker and everything after it, and blank lines, give no row.
     """
     ends = lines.where(F.col("value") == "\\.").groupBy("file").agg(F.min("line_no").alias("_end"))
-    data = lines.join(ends, "file", "left").where(
+    # One row per file, and the file list itself passes through the driver; so a large file is no hot join key.
+    data = lines.join(F.broadcast(ends), "file", "left").where(
         (F.col("_end").isNull() | (F.col("line_no") < F.col("_end"))) & (F.col("value") != ""))
     n = len(schema.fields)
     fields = F.split(F.col("value"), "\t", -1)

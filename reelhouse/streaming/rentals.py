@@ -26,7 +26,7 @@ from reelhouse.schema import TABLE_SCHEMAS
 from reelhouse.session import join, new_run_dir
 from reelhouse.sources import bucketed
 from reelhouse.sources.store import read_parquet, write_parquet
-from reelhouse.sources.versioned import latest_version_number, latest_version_path, next_version_path
+from reelhouse.sources.versioned import latest_version_path, next_version_path
 
 
 def table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -56,12 +56,10 @@ def _start(df: DataFrame, batch_fn, checkpoint: str, output_mode: str, once: boo
 
 
 def _versioned_sink(table: str):
-    """foreachBatch function writing version ``batch_id`` of ``table``, skipping replays."""
+    """foreachBatch function writing the totals as the next version of ``table``; a replay writes the same again."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if latest_version_number(batch.sparkSession, table) >= batch_id:
-            return
-        write_parquet(batch, next_version_path(batch.sparkSession, table, batch_id))
+        write_parquet(batch, next_version_path(batch.sparkSession, table))
 
     return write
 
@@ -83,7 +81,7 @@ def rental_upsert_stream(spark: SparkSession, source_path: str, table: str, chec
     rows = table_stream(spark, source_path, TABLE_SCHEMAS["rental"], max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        bucketed.upsert(batch.sparkSession, table, batch, "rental_id", "last_update", width, version=batch_id)
+        bucketed.upsert(batch.sparkSession, table, batch, "rental_id", "last_update", width)
         if compact_every and (batch_id + 1) % compact_every == 0:
             bucketed.compact(batch.sparkSession, table, TABLE_SCHEMAS["rental"])
 

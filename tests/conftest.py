@@ -1,22 +1,12 @@
-"""Shared fixtures: one local Spark session and the test-data folders."""
+"""Shared fixtures: one local Spark session."""
 
 from __future__ import annotations
 
-import os
-
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from reelhouse.schema import TABLE_SCHEMAS
 from reelhouse.session import work_root
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def data(name: str) -> str:
-    return os.path.join(DATA_DIR, name)
-
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -30,21 +20,3 @@ def spark() -> SparkSession:
     session.sparkContext.setLogLevel("ERROR")
     work_root(session)
     return session
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with every table of ``folder`` registered as a view under its own name."""
-    con = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(r) for r in df.collect()), key=repr)
-
-
-def sql_rows(con, sql: str) -> list[tuple]:
-    return sorted((tuple(r) for r in con.execute(sql).fetchall()), key=repr)

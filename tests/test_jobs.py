@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import data
+from reading import data
 from reelhouse.plans import maintenance, reports, runs
 from reelhouse.sources.store import read_parquet
 

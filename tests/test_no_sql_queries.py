@@ -6,7 +6,7 @@ from collections import defaultdict, deque
 
 import pytest
 
-from conftest import data, duck_for
+from reading import data, duck_for
 from reelhouse.plans import estimates, ledger, network
 
 

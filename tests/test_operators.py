@@ -148,11 +148,10 @@ def test_bucketed_upsert_rewrites_only_touched_buckets(spark, tmp_path):
     schema = "k bigint, u int, v string"
     table = str(tmp_path / "t")
     first = spark.createDataFrame([(k, 1, f"a{k}") for k in range(0, 50)], schema)
-    assert bucketed.upsert(spark, table, first, "k", "u", width=10, version=0)
+    assert bucketed.upsert(spark, table, first, "k", "u", width=10)
     # Newer versions for keys 12 and 47, an older one for key 3, a new key 73.
     second = spark.createDataFrame([(12, 2, "b"), (47, 3, "c"), (3, 0, "old"), (73, 1, "n")], schema)
-    assert bucketed.upsert(spark, table, second, "k", "u", width=10, version=1)
-    assert not bucketed.upsert(spark, table, second, "k", "u", width=10, version=1)
+    assert bucketed.upsert(spark, table, second, "k", "u", width=10)
     buckets = bucketed.current_buckets(spark, table)
     assert sorted(buckets) == [0, 1, 2, 3, 4, 7]
     assert "v00000000" in buckets[2] and "v00000001" in buckets[1] and "v00000001" in buckets[7]
@@ -170,8 +169,8 @@ def test_bucketed_compaction_keeps_rows_and_shortens_history(spark, tmp_path):
     assert not bucketed.compact(spark, table, spark.createDataFrame([], schema).schema)
     # Negative keys land in a negative bucket; key 5 changes in every batch.
     batches = [[(-3, 0, "neg"), (5, 0, "a"), (25, 0, "x")], [(5, 1, "b"), (14, 0, "y")], [(5, 2, "c")]]
-    for number, rows in enumerate(batches):
-        bucketed.upsert(spark, table, spark.createDataFrame(rows, schema), "k", "u", width=10, version=number)
+    for rows in batches:
+        bucketed.upsert(spark, table, spark.createDataFrame(rows, schema), "k", "u", width=10)
     df_schema = spark.createDataFrame([], schema).schema
     before = sorted(bucketed.read_current(spark, table, df_schema).collect())
     assert bucketed.compact(spark, table, df_schema)
@@ -179,14 +178,12 @@ def test_bucketed_compaction_keeps_rows_and_shortens_history(spark, tmp_path):
     assert bucketed.latest_version_number(spark, table) == 2
     assert sorted(bucketed.read_current(spark, table, df_schema).collect()) == before
     assert sorted(bucketed.current_buckets(spark, table)) == [-1, 0, 1, 2]
-    # A replayed batch is still skipped, and the next one lands over the full version.
-    assert not bucketed.upsert(spark, table, spark.createDataFrame([(5, 9, "z")], schema), "k", "u",
-                               width=10, version=2)
-    assert bucketed.upsert(spark, table, spark.createDataFrame([(25, 1, "w")], schema), "k", "u",
-                           width=10, version=3)
+    # The next upsert lands over the full version, and once more changes nothing.
+    for _ in range(2):
+        assert bucketed.upsert(spark, table, spark.createDataFrame([(25, 1, "w")], schema), "k", "u", width=10)
     got = {r.k: (r.u, r.v) for r in bucketed.read_current(spark, table, df_schema).collect()}
     assert got == {-3: (0, "neg"), 5: (2, "c"), 14: (0, "y"), 25: (1, "w")}
-    assert len(bucketed._finished_versions(spark, table)) == 2
+    assert len(bucketed._finished_versions(spark, table)) == 3
 
 
 def test_scalar_helpers_and_flat_joins(spark):

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import data
+from reading import data
 from reelhouse.operators.changes import upsert_latest
 from reelhouse.operators.relational import lookup_nested, unwind
 from reelhouse.plans import ledger, maintenance
@@ -62,8 +62,8 @@ def test_clean_and_quarantined_rentals_partition_the_extract(spark):
     rental = Tables.of(spark, src)["rental"]
     assert clean.columns == rental.columns
     keys = ["rental_id", "last_update"]
-    distinct = rental.dropDuplicates(keys).select(*keys)
-    assert clean.count() + quarantined.count() == distinct.count()
+    # Repeats stay in the clean table; the report of failing rows lists them once.
+    assert clean.count() + rental.join(quarantined.select(*keys), keys, "left_semi").count() == rental.count()
     assert clean.select(*keys).intersect(quarantined.select(*keys)).count() == 0
     assert quarantined.where(F.size("reasons") == 0).count() == 0
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import data
+from reading import data
 from reelhouse.plans import migration
 from reelhouse.schema import TABLE_SCHEMAS
 from reelhouse.sources.documents import read_collection

@@ -8,7 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data, duck_for, rows_of, sql_rows
+from reading import data, duck_for, rows_of, sql_rows
 from reelhouse.plans import estimates, ledger, maintenance, network, reports, risk, views
 from reelhouse.streaming import rentals as streams
 
