@@ -2,8 +2,8 @@
 
 Features are built with joins and aggregations; the model is Spark ML's
 logistic regression (distributed L-BFGS), so training scales with the data.
-A customer's own lateness history is a feature: for training rows it leaves
-the row itself out, so the label never leaks into its own feature.
+A customer's own lateness history is a feature.  It counts returns of earlier
+months only, so no row sees its own outcome or a later one.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.expressions import add_days, whole_days
@@ -26,12 +26,20 @@ from reelhouse.sources.tables import Tables
 FEATURES = ["rental_duration", "rental_rate", "length", "replacement_cost", "rental_hour", "rental_dow",
             "customer_late_rate", "customer_returns", "active"]
 
-# Weight of the overall late rate when a customer has few returns (pseudo-count).
+# Late rate assumed of a customer without returns, and how many returns it weighs as much as.
+PRIOR_RATE = 0.5
 PRIOR_WEIGHT = 10.0
 
+AS_OF = "2025-12-31 23:59:59"
 
-def rental_facts(t: Tables) -> DataFrame:
-    """Current rentals joined to film and renter, with ``returned`` and (for returned ones) ``late``."""
+
+def rental_facts(t: Tables, as_of: str) -> DataFrame:
+    """Current rentals up to ``as_of`` joined to film and renter.
+
+    ``returned`` tells whether the copy was back by then, ``settled`` whether
+    its time had run out, so that ``late`` is certain.
+    """
+    now = F.lit(as_of).cast("timestamp_ntz")
     film = t["film"].select("film_id", "rental_duration", F.col("rental_rate").cast("double").alias("rental_rate"),
                             F.col("length").cast("double").alias("length"),
                             F.col("replacement_cost").cast("double").alias("replacement_cost"))
@@ -41,37 +49,45 @@ def rental_facts(t: Tables) -> DataFrame:
         .join(t["renter"].select("customer_id", F.col("activebool").cast("double").alias("active")),
               "customer_id", "left")
     )
-    late = (whole_days("rental_date", "return_date") > F.col("rental_duration")).cast("double")
-    return base.select(
+    returned = F.coalesce(F.col("return_date") <= now, F.lit(False))
+    back = F.when(returned, F.col("return_date")).otherwise(now)
+    return base.where(F.col("rental_date") <= now).select(
         "rental_id", "customer_id", "inventory_id", "rental_date", "return_date",
         F.col("rental_duration").cast("double").alias("rental_duration"),
         "rental_rate", "length", "replacement_cost",
         F.coalesce("active", F.lit(0.0)).alias("active"),
         F.hour("rental_date").cast("double").alias("rental_hour"),
         F.dayofweek("rental_date").cast("double").alias("rental_dow"),
-        F.col("return_date").isNotNull().alias("returned"),
-        F.when(F.col("return_date").isNotNull(), late).alias("late"),
+        returned.alias("returned"),
+        (whole_days("rental_date", now) > F.col("rental_duration")).alias("settled"),
+        (whole_days("rental_date", back) > F.col("rental_duration")).cast("double").alias("late"),
         add_days("rental_date", "rental_duration").alias("due_date"),
     )
 
 
 def with_customer_history(facts: DataFrame) -> DataFrame:
-    """Add each customer's smoothed late rate over returned rentals, leaving the row itself out."""
-    returned = facts.where("returned")
-    history = returned.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("late").alias("_late"))
-    prior = scalar(returned, F.avg("late")) or 0.0
-    j = facts.join(history, "customer_id", "left")
-    n = F.coalesce("_n", F.lit(0)).cast("double")
-    s = F.coalesce("_late", F.lit(0.0))
-    own_n = F.when(F.col("returned"), F.lit(1.0)).otherwise(F.lit(0.0))
-    own = F.coalesce("late", F.lit(0.0))
-    rate = (s - own + F.lit(prior * PRIOR_WEIGHT)) / (n - own_n + F.lit(PRIOR_WEIGHT))
-    return j.withColumn("customer_late_rate", rate).withColumn("customer_returns", n - own_n).drop("_n", "_late")
-
-
-def rental_features(t: Tables) -> DataFrame:
+    """Add each customer's smoothed late rate over the copies returned in earlier months.
+
+    Returns are summed per customer and month first, so the running sums see a
+    few months per customer, and a busy customer's rentals join on many keys.
+    """
+    def month(c: str) -> Column:
+        return (F.year(c) * 12 + F.month(c)).alias("month")
+
+    returns = facts.where("returned").select("customer_id", month("return_date"), F.lit(1.0).alias("n"), "late")
+    asked = facts.select("customer_id", month("rental_date"), F.lit(0.0).alias("n"), F.lit(0.0).alias("late"))
+    monthly = returns.unionByName(asked).groupBy("customer_id", "month").agg(F.sum("n").alias("n"), F.sum("late").alias("late_n"))
+    before = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    n, late = (F.coalesce(F.sum(c).over(before), F.lit(0.0)) for c in ("n", "late_n"))
+    history = monthly.select("customer_id", "month", n.alias("customer_returns"), (
+        (late + PRIOR_RATE * PRIOR_WEIGHT) / (n + PRIOR_WEIGHT)).alias("customer_late_rate"))
+    return facts.withColumn("month", month("rental_date")).join(history, ["customer_id", "month"], "left").drop("month").fillna(
+        {"customer_returns": 0.0, "customer_late_rate": PRIOR_RATE})
+
+
+def rental_features(t: Tables, as_of: str = AS_OF) -> DataFrame:
     """Current rentals with model features; the joined facts are written once and reused."""
-    return with_customer_history(materialize(rental_facts(t), "rental_facts"))
+    return with_customer_history(materialize(rental_facts(t, as_of), "rental_facts"))
 
 
 def late_model_stages() -> tuple[Imputer, VectorAssembler, LogisticRegression]:
@@ -90,7 +106,7 @@ def late_model_stages() -> tuple[Imputer, VectorAssembler, LogisticRegression]:
 
 
 def train_late_model(returned: DataFrame) -> PipelineModel:
-    """Fit the model on returned rentals.
+    """Fit the model on rentals whose outcome is known.
 
     Only the assembled feature vector and the label are kept (in memory,
     spilling to disk) for the regression's passes, so each L-BFGS step reads
@@ -127,13 +143,16 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return rows.withColumn("late_probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-logit_column(model))))
 
 
-def evaluate_late_model(spark: SparkSession, source, test_fraction: float = 0.2, seed: int = 7) -> dict:
-    """Held-out area under the ROC curve and accuracy against the majority-class baseline."""
-    feats = rental_features(Tables.of(spark, source)).where("returned")
-    # A hash of the key picks the held-out rows, so the split is the same on every run.
-    bucket = F.pmod(F.xxhash64(F.col("rental_id"), F.lit(seed)), F.lit(1000))
-    held_out = bucket < int(test_fraction * 1000)
-    train, test = feats.where(~held_out), feats.where(held_out)
+def evaluate_late_model(spark: SparkSession, source, test_fraction: float = 0.2, as_of: str = AS_OF) -> dict:
+    """Area under the ROC curve and accuracy on the latest rentals, against the majority-class baseline.
+
+    The model learns from rentals settled before the first rental of the test
+    starts, so no label of the test reaches it.
+    """
+    feats = rental_features(Tables.of(spark, source), as_of).where("settled")
+    start = F.lit(scalar(feats, F.percentile_approx("rental_date", 1 - test_fraction)))
+    train = feats.where(whole_days("rental_date", start) > F.col("rental_duration"))
+    test = feats.where(F.col("rental_date") >= start)
     model = train_late_model(train)
     scored = score(model, test).withColumn("score", F.col("late_probability"))
     auc = BinaryClassificationEvaluator(labelCol="late", rawPredictionCol="score").evaluate(scored)
@@ -142,11 +161,15 @@ def evaluate_late_model(spark: SparkSession, source, test_fraction: float = 0.2,
     return {"auc": auc, "accuracy": acc, "baseline_accuracy": max(base, 1 - base)}
 
 
-def late_return_risk(spark: SparkSession, source) -> DataFrame:
-    """Open rentals scored by the probability that they come back late, riskiest first."""
-    feats = rental_features(Tables.of(spark, source))
-    model = train_late_model(feats.where("returned"))
-    open_rows = feats.where(~F.col("returned"))
-    return score(model, open_rows).select(
-        "rental_id", "customer_id", "inventory_id", "rental_date", "due_date", "late_probability"
-    ).orderBy(F.desc("late_probability"), "rental_id")
+def late_return_risk(spark: SparkSession, source, as_of: str = AS_OF) -> DataFrame:
+    """Rentals still out at ``as_of`` by the probability that they come back late, riskiest first.
+
+    A rental whose time has run out is certain to be late: ``overdue``, with a probability of 1.
+    """
+    feats = rental_features(Tables.of(spark, source), as_of)
+    model = train_late_model(feats.where("settled"))
+    open_rows = score(model, feats.where("NOT returned"))
+    return open_rows.select(
+        "rental_id", "customer_id", "inventory_id", "rental_date", "due_date",
+        F.when(F.col("settled"), 1.0).otherwise(F.col("late_probability")).alias("late_probability"),
+        F.col("settled").alias("overdue")).orderBy(F.desc("late_probability"), "rental_id")

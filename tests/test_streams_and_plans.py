@@ -104,3 +104,4 @@ def test_late_model_beats_chance_on_held_out_rentals(spark):
     scored = risk.late_return_risk(spark, data("sf0.001"))
     rows = scored.collect()
     assert rows and all(0.0 <= r.late_probability <= 1.0 for r in rows)
+    assert any(r.overdue for r in rows) and all(r.late_probability == 1.0 for r in rows if r.overdue)
