@@ -145,6 +145,9 @@ FILM_DEFAULTS: dict[str, object] = {
     "rating": "G",
 }
 
+# Column defaults of new renter rows; their dates are the load time's.
+RENTER_DEFAULTS: dict[str, object] = {"activebool": True}
+
 # Tables whose store_id refers to store.store_id (no declared foreign key, but
 # the same meaning), used when store keys change.
 STORE_CHILDREN = (("inventory", "store_id"), ("staff", "store_id"), ("renter", "store_id"))

@@ -117,6 +117,35 @@ def staff_revenue_stream(spark: SparkSession, source_path: str, table: str, chec
     return _start(totals, _versioned_sink(table), checkpoint, "complete", once, "staff_revenue")
 
 
+def payment_matches(rentals: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per rental_id of either stream: its payments so far, their sum, and whether the rental is known.
+
+    ``seen`` grows with every new fact about a rental, so the row with the greatest one is the newest.
+    """
+    known = rentals.select("rental_id", F.lit(None).cast("bigint").alias("payment_id"), F.lit(None).cast(MONEY).alias("amount"))
+    facts = known.unionByName(payments.select("rental_id", "payment_id", F.col("amount").cast(MONEY).alias("amount")))
+    return facts.dropDuplicates(["rental_id", "payment_id"]).groupBy("rental_id").agg(
+        F.count("payment_id").alias("payments"), F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("paid"),
+        F.max(F.col("payment_id").isNull()).alias("known"), F.count(F.lit(1)).alias("seen"))
+
+
+def payment_match_stream(spark: SparkSession, rental_path: str, payment_path: str, table: str, checkpoint: str,
+                         once: bool = True, max_files_per_trigger: int | None = None,
+                         width: int = bucketed.DEFAULT_WIDTH) -> StreamingQuery:
+    """Start a stream matching payments with rentals, whichever arrives first.
+
+    Only rentals that a micro-batch tells something new about are upserted into the table.
+    """
+    rentals, payments = (
+        table_stream(spark, path, TABLE_SCHEMAS[name], max_files_per_trigger)
+        for name, path in (("rental", rental_path), ("payment", payment_path)))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        bucketed.upsert(batch.sparkSession, table, batch, "rental_id", "seen", width)
+
+    return _start(payment_matches(rentals, payments), merge, checkpoint, "update", once, "payment_matches")
+
+
 def _current(spark: SparkSession, table: str, schema) -> DataFrame:
     prev = latest_version_path(spark, table)
     if prev is None:
@@ -164,6 +193,17 @@ def stream_revenue_by_staff(spark: SparkSession, source: str, run_dir: str | Non
     return _current(spark, table, "staff_id bigint, total_revenue decimal(15,2)")
 
 
+def stream_reconcile_payments(spark: SparkSession, source: str, run_dir: str | None = None,
+                              max_files_per_trigger: int | None = None, width: int = bucketed.DEFAULT_WIDTH) -> DataFrame:
+    """Match all payments and rentals available; tell what each rental was paid and which payments name an unknown one."""
+    run_dir = run_dir or new_run_dir(spark, "stream_reconcile_payments")
+    table = join(run_dir, "payment_matches")
+    _run(payment_match_stream(spark, _table_path(source, "rental"), _table_path(source, "payment"), table,
+                              join(run_dir, "_checkpoint"), max_files_per_trigger=max_files_per_trigger, width=width))
+    matches = bucketed.read_current(spark, table, "rental_id bigint, payments bigint, paid decimal(15,2), known boolean")
+    return matches.select("rental_id", "payments", "paid", F.when(~F.col("known"), "unknown rental").when(
+        F.col("payments") == 0, "unpaid").otherwise("paid").alias("status"))
+
 
 # The final state of each stream equals one batch query over the whole extract.
 STREAM_RENTAL_UPSERT_SQL = """
@@ -182,3 +222,12 @@ STREAM_REVENUE_BY_STAFF_SQL = """
 SELECT staff_id, CAST(sum(amount) AS DECIMAL(15,2)) AS total_revenue
 FROM (SELECT DISTINCT * FROM payment) GROUP BY staff_id
 """
+
+STREAM_RECONCILE_PAYMENTS_SQL = """
+WITH pay AS (SELECT rental_id, count(*) AS payments, sum(amount) AS paid FROM (SELECT DISTINCT * FROM payment) GROUP BY rental_id),
+known AS (SELECT DISTINCT rental_id FROM rental)
+SELECT coalesce(k.rental_id, p.rental_id) AS rental_id, coalesce(p.payments, 0) AS payments,
+       CAST(coalesce(p.paid, 0) AS DECIMAL(15,2)) AS paid,
+       CASE WHEN k.rental_id IS NULL THEN 'unknown rental' WHEN p.payments IS NULL THEN 'unpaid' ELSE 'paid' END AS status
+FROM known k FULL JOIN pay p ON p.rental_id = k.rental_id
+"""
