@@ -34,11 +34,17 @@ FALSE_DISMISSALS = 0.05
 # Lower ends of the length bands.
 BANDS = (20, 28, 40, 64, 128)
 
+_DIGITS, _LETTERS = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+# The symbols of each encoding; a token is taken to be in the first that has all of its own.
 _ALPHABETS = {
-    "hex": "0123456789abcdef",
-    "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
-    "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
+    "^[0-9a-f]+$": _DIGITS + "abcdef",
+    "^[0-9A-F]+$": _DIGITS + "ABCDEF",
+    "^[A-Z2-7]+$": _LETTERS.upper() + "234567",
+    "^[a-z2-7]+$": _LETTERS + "234567",
+    "^[A-Z0-9]+$": _DIGITS + _LETTERS.upper(),
+    "^[a-z0-9]+$": _DIGITS + _LETTERS,
 }
+_BASE64 = _LETTERS.upper() + _LETTERS + _DIGITS + "+/"
 
 
 def _matches(text: Column, pattern: str, group: int, least: int) -> Column:
@@ -70,8 +76,7 @@ def _tail(z: Column) -> Column:
 
 def randomness(token: Column) -> Column:
     """Probability that a random string of the same alphabet looks as orderly as this one; small for words."""
-    alphabet = F.when(token.rlike("^[0-9a-f]+$"), _ALPHABETS["hex"]).when(
-        token.rlike("^[A-Z2-7]+$"), _ALPHABETS["base32"]).otherwise(_ALPHABETS["base64"])
+    alphabet = F.coalesce(*(F.when(token.rlike(p), symbols) for p, symbols in _ALPHABETS.items()), F.lit(_BASE64))
 
     def tested(t: Column) -> Column:
         k, n = F.length(t["alphabet"]).cast("double"), F.length(t["token"]).cast("double")

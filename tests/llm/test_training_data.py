@@ -125,6 +125,18 @@ def test_random_tokens_stand_out(spark):
     assert len(found & set(range(20))) >= 18 and not found & set(range(20, 40))
 
 
+def test_random_tokens_of_every_encoding_stand_out(spark):
+    digits, letters = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+    # Made-up keys beside identifiers.
+    keys = [(kind, "".join(_made.choice(symbols) for _ in range(32))) for kind, symbols in {
+        "upper-case hex": digits + "ABCDEF", "base36": digits + letters, "upper-case base36": digits + letters.upper(),
+        "lower-case base32": letters + "234567"}.items() for _ in range(25)]
+    names = [("name", f"customer_address_identifiers_{'abc'[i % 3]}") for i in range(200)]
+    docs = spark.createDataFrame([(i, kind, f"see {t}") for i, (kind, t) in enumerate(keys + names)], "doc_id long, kind string, text string")
+    found = secrets.find_secrets(docs).where(F.size("spans") > 0).join(docs, "doc_id").groupBy("kind").count().collect()
+    assert len(found) == 4 and all(r["count"] >= 20 for r in found)
+
+
 def test_fingerprints(spark):
     shared = _prose(winnowing.GRAM + winnowing.WINDOW - 1)
     texts = [None, "", "x " * 12, f"{_prose(30)} {shared} {_prose(9)}", f"{_prose(7)}\n{shared}", "one two"]
