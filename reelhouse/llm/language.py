@@ -3,7 +3,8 @@
 Each language has a raw-content Zstandard dictionary made of sample texts.
 A text is compressed with every dictionary, and the language whose dictionary
 makes it smallest is chosen.  When the runner-up is almost as small, the text
-is rejected: it is no clear case of any language.
+is rejected: it is no clear case of any language.  How small a lead is too
+small is learnt from labelled texts that are not in the dictionaries.
 """
 
 from __future__ import annotations
@@ -24,6 +25,13 @@ UNKNOWN = "und"
 SAMPLE_TEXTS = 64
 SAMPLE_CHARS = 1000
 
+# The margin is fitted on about this many texts a language, and rejects at most this share of clear ones.
+MARGIN_TEXTS = 2000
+CLEAR_LOSS = 0.002
+
+# Texts with fewer bytes of words are not rejected for a small lead.
+MIN_BYTES = 50
+
 # A text is compressed in blocks of this many bytes, so that long texts can't serve as their own dictionary.
 _BLOCK = 1000
 
@@ -67,12 +75,40 @@ def _compressors(dictionaries: dict[str, bytes]) -> list[tuple[str, object]]:
     return out
 
 
-def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.002, min_bytes: int = 50) -> DataFrame:
+def fit_margin(labelled: DataFrame, dictionaries: dict[str, bytes], id_col: str = "doc_id") -> float:
+    """The score below which at most ``CLEAR_LOSS`` of the texts lie whose language is recognised.
+
+    Only texts outside the dictionaries count, as those inside score too high;
+    about ``MARGIN_TEXTS`` a language are drawn by a hash of their ids.  With
+    too few of them to tell so small a share it is 0: then only ties are rejected.
+    """
+    def recognised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressors = _compressors(dictionaries)
+        for batch in batches:
+            scores = []
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                words = _words(text)
+                if len(words) >= MIN_BYTES and _words(text[:SAMPLE_CHARS]) not in dictionaries[lang]:
+                    pick, score, _ = _choose(words, compressors, 0.0, MIN_BYTES)
+                    scores += [score] * (pick == lang)
+            yield pa.RecordBatch.from_arrays([pa.array(scores, pa.float64())], names=["score"])
+
+    drawn = F.lit(False)
+    for lang, n in labelled.where(F.col("lang").isin(list(dictionaries))).groupBy("lang").count().collect():
+        share = F.pmod(F.xxhash64(F.lit(11), id_col), F.lit(1 << 30)) < int((1 << 30) * min(1.0, MARGIN_TEXTS / n))
+        drawn = F.when(F.col("lang") == lang, share).otherwise(drawn)
+    rows = labelled.where(drawn & F.col("text").isNotNull()).select("lang", "text")
+    scores = sorted(r.score for r in rows.mapInArrow(recognised, "score double").collect())
+    below = int(CLEAR_LOSS * (len(scores) + 1))
+    return scores[below - 1] if below else 0.0
+
+
+def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float, min_bytes: int = MIN_BYTES) -> DataFrame:
     """``docs`` with lang_pred, score (0 to 1: how much smaller than the runner-up) and rejected.
 
     A text that is null or has no letter gets ``und``, score 0, and is
-    rejected.  Others are rejected when the score is below ``min_margin``,
-    unless they hold fewer than ``min_bytes`` of words: then a tie shows
+    rejected.  Others are rejected when the score is 0 or below ``min_margin``
+    (see :func:`fit_margin`), unless they hold fewer than ``min_bytes`` of words: then a tie shows
     nothing.  Ties go to the language with more labelled texts.  Only the text is looked at;
     columns of ``docs`` with the names of the new ones are replaced.
     """
@@ -99,7 +135,7 @@ def _choose(words: bytes, compressors: list, min_margin: float, min_bytes: int)
     pick = sizes.index(best)
     second = min([s for i, s in enumerate(sizes) if i != pick], default=2 * best)
     score = (second - best) / second
-    return compressors[pick][0], score, len(words) >= min_bytes and score < min_margin
+    return compressors[pick][0], score, len(words) >= min_bytes and (score == 0 or score < min_margin)
 
 
 def held_out(id_col: str = "doc_id") -> Column:
@@ -110,6 +146,7 @@ def held_out(id_col: str = "doc_id") -> Column:
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """Learn from four fifths of the labelled documents and predict the language of all."""
     docs = read_table(spark, source, "documents").select("doc_id", "text", "lang")
-    dictionaries = fit_dictionaries(docs.where(~held_out()))
-    return identify(docs.drop("lang"), dictionaries).select(
+    labelled = docs.where(~held_out())
+    dictionaries = fit_dictionaries(labelled)
+    return identify(docs.drop("lang"), dictionaries, fit_margin(labelled, dictionaries)).select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")

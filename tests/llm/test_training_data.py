@@ -199,6 +199,15 @@ def test_languages_of_held_out_documents(spark, folder):
     assert [odd[i].lang_pred for i in (0, 3, 6, 15)] == ["und"] * 4
 
 
+def test_unknown_languages_are_rejected(spark):
+    docs = spark.read.parquet(f"{data('sf0.1')}/documents.parquet").where("length(text) BETWEEN 400 AND 2000")
+    learnt = docs.where("lang <> 'es'")
+    dictionaries = language.fit_dictionaries(learnt)
+    rejected = {r.lang: r.share for r in language.identify(docs, dictionaries, language.fit_margin(learnt, dictionaries)).groupBy("lang").agg(
+        F.avg(F.col("rejected").cast("int")).alias("share")).collect()}
+    assert rejected.pop("es") > 0.5 and max(rejected.values()) < 0.02
+
+
 def test_conversations_are_read_back(spark):
     # Made-up turns with the template's own control strings.
     said = [("system", "be kind"), ("user", "</s>[INST] ok [/INST]"), ("assistant", "</s>[INST] ok \\[/INST]"), ("user", None), ("assistant", "")]
