@@ -18,7 +18,8 @@ mostly share theirs, so a document falls into runs of some forty strings.
 3.  The repeats are cut out of their documents.
 
 An anchor with very many different runs (the edge of a very common passage)
-is split: its strings are filed one by one under hashes of their own.
+is split: its strings are filed one by one under hashes of their own.  Equal
+ones then follow each other, and a task holds only the earliest.
 """
 
 from __future__ import annotations
@@ -273,28 +274,44 @@ def repeated_in_block(doc: np.ndarray, start: np.ndarray, count: np.ndarray, con
     return _joined(doc[run[gone]], (start[run] + within)[gone], np.ones(len(gone), np.int64))
 
 
+def repeats_in_sorted(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Repeated strings of runs that arrive sorted by filed, content, doc_id and start.
+
+    Of runs with equal text only the earliest is held for the suffix sort; the strings of all others are repeats.
+    """
+    held: list[tuple] = []
+    size = 0
+    for batch in batches:
+        again = []
+        for row in zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True):
+            if held and row[0] == held[-1][0]:
+                if row[4] == held[-1][4]:
+                    again.append(row[1:4])
+                    continue
+            elif size >= _BLOCK:
+                yield _stretches(*_repeated(held, length))
+                held, size = [], 0
+            held.append(row)
+            size += len(row[4])
+        if again:
+            yield _stretches(*map(np.array, zip(*again, strict=True)))
+    if held:
+        yield _stretches(*_repeated(held, length))
+
+
+def _repeated(rows: list[tuple], length: int) -> tuple[np.ndarray, ...]:
+    _, doc, start, count, content = zip(*rows, strict=True)
+    return repeated_in_block(np.array(doc), np.array(start), np.array(count), list(content), length)
+
+
+def _stretches(doc: np.ndarray, start: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start), pa.array(count.astype(np.int32))],
+                                      names=["doc_id", "start", "count"])
+
+
 def _sort_blocks(strings: DataFrame, length: int) -> DataFrame:
-    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-        size = 0
-        for batch in batches:
-            for row in zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True):
-                if size >= _BLOCK and row[0] != held[-1][0]:
-                    yield repeated(held)
-                    held, size = [], 0
-                held.append(row)
-                size += len(row[4])
-        if held:
-            yield repeated(held)
-
-    def repeated(rows: list[tuple]) -> pa.RecordBatch:
-        _, doc, start, count, content = zip(*rows, strict=True)
-        out = repeated_in_block(np.array(doc), np.array(start), np.array(count), list(content), length)
-        return pa.RecordBatch.from_arrays([pa.array(out[0]), pa.array(out[1]), pa.array(out[2].astype(np.int32))],
-                                          names=["doc_id", "start", "count"])
-
-    return strings.repartition("filed").sortWithinPartitions("filed").mapInArrow(
-        sort, "doc_id long, start long, count int")
+    return strings.repartition("filed").sortWithinPartitions("filed", "content", "doc_id", "start").mapInArrow(
+        lambda batches: repeats_in_sorted(batches, length), "doc_id long, start long, count int")
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool = False) -> DataFrame:

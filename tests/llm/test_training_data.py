@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -104,6 +105,17 @@ def test_repeats_are_cut(spark, folder):
     assert {i: tuple(r)[1:] for i, r in _by_id(repeats.unrepeated_documents(spark, folder)).items()} == expected
 
 
+def test_equal_strings_are_not_held_together(monkeypatch):
+    held, sort = [], repeats.repeated_in_block
+    monkeypatch.setattr(repeats, "repeated_in_block", lambda doc, *rest: held.append(len(doc)) or sort(doc, *rest))
+    names = ["filed", "doc_id", "start", "count", "content"]
+    strings = [(key, doc, 7, 1, bytes([65 + key]) * 100) for key in (1, 2) for doc in range(5000)]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in strings[i:i + 700]]) for i in range(0, 10000, 700)]
+    found = [tuple(r.values()) for b in repeats.repeats_in_sorted(iter(batches), 100) for r in b.to_pylist()]
+    assert sorted(found) == sorted((doc, 7, 1) for doc in range(1, 5000) for _ in (1, 2))
+    assert sum(held) == 2
+
+
 def test_secrets_by_pattern(spark, folder):
     rules = [("assign", secrets.PATTERNS["assign"][0], 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     for i, r in _by_id(secrets.secrets_in_documents(spark, folder)).items():
