@@ -150,8 +150,9 @@ def test_random_tokens_of_every_encoding_stand_out(spark):
 
 
 def test_fingerprints(spark):
-    shared = _prose(winnowing.GRAM + winnowing.WINDOW - 1)
-    texts = [None, "", "x " * 12, f"{_prose(30)} {shared} {_prose(9)}", f"{_prose(7)}\n{shared}", "one two"]
+    size = winnowing.GRAM + winnowing.WINDOW - 1
+    shared = _prose(size)[:size + 3].replace(" ", "")[:size].ljust(size, "q")
+    texts = [None, "", "x " * size, f"{_prose(30)} {shared} {_prose(9)}", f"{_prose(7)}\n{shared}", "one two"]
     got = _by_id(winnowing.fingerprints(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
     assert got[0].fingerprint == got[1].fingerprint == []
     # Eight equal hashes: the rightmost is kept.
@@ -160,6 +161,15 @@ def test_fingerprints(spark):
     assert len(got[5].fingerprint) == 1
 
 
+def test_fingerprints_without_white_space(spark):
+    # Made-up texts: characters in no meaningful order, a long encoded string and a few words.
+    texts = ["".join(chr(_made.randint(0x4E00, 0x9FA5)) for _ in range(60)), f"{_made.getrandbits(900):x}", "these seven words are a short text"]
+    rows = [(t, t[:len(t) * 3 // 4] + "z" * (len(t) // 4), t[::-1]) for t in texts]
+    got = spark.createDataFrame(rows, "text string, edited string, other string").select(
+        *(winnowing.likeness(winnowing.fingerprint(F.col("text")), winnowing.fingerprint(F.col(c))).alias(c) for c in ("edited", "other"))).collect()
+    assert all(r.edited > 0 and r.other == 0 for r in got)
+
+
 def _library(name: str) -> Tokenizer:
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     tokenizer.no_truncation()
