@@ -42,7 +42,7 @@ _KEPT_WORDS = 200_000
 # Stands for the end of a word in the rank table; plain text has no such character.
 _END = "\x01"
 
-_loaded: dict[int, FragmentEncoder] = {}
+_loaded: dict[tuple[int, bool], FragmentEncoder] = {}
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -104,9 +104,12 @@ class _Words(dict):
 
 
 class FragmentEncoder:
-    """Encodes and decodes texts with one tokenizer definition."""
+    """Encodes and decodes texts with one tokenizer definition.
 
-    def __init__(self, definition: str):
+    With ``plain``, special tokens' strings inside texts are plain text.
+    """
+
+    def __init__(self, definition: str, plain: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         import tiktoken
         from tokenizers import Tokenizer
@@ -114,6 +117,7 @@ class FragmentEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.tokenizer.encode_special_tokens = plain
         model = json.loads(definition)["model"]
         ranks, self.rank_ids = rank_table(model)
         self.whole_words = bool(model.get("end_of_word_suffix"))
@@ -127,6 +131,8 @@ class FragmentEncoder:
         self.token_bytes = {
             i: t.encode() if t in self.special else bytes(alphabet[c] for c in t if c in alphabet)
             for t, i in vocabulary.items()}
+        if plain:
+            self.special = set()
         joined = {pair for t in self.token_bytes.values() for pair in zip(t, t[1:], strict=False)}
         # White space that no token holds behind another kind of byte: there a cut is certain.
         spaces = set(_ASCII_SPACE.encode()) | {0xA0}
@@ -154,11 +160,11 @@ class FragmentEncoder:
         return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
 
 
-def encoder(definition: str) -> FragmentEncoder:
+def encoder(definition: str, plain: bool = False) -> FragmentEncoder:
     """This process's encoder for a tokenizer definition, built once."""
-    key = hash(definition)
+    key = hash(definition), plain
     if key not in _loaded:
-        _loaded[key] = FragmentEncoder(definition)
+        _loaded[key] = FragmentEncoder(definition, plain)
     return _loaded[key]
 
 
