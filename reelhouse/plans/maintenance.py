@@ -17,7 +17,9 @@ from reelhouse import schema as S
 from reelhouse.functions.expressions import secret_text, sha256_hex
 from reelhouse.functions.text import STOP_WORDS, WORD_PATTERN, search_text, term_positions
 from reelhouse.operators import changes, integrity
+from reelhouse.operators.cascade import plan_deletions
 from reelhouse.operators.versions import unique_payments
+from reelhouse.plans.deletion import DELETE_RULES
 from reelhouse.plans.reports import short_films
 from reelhouse.session import join, new_run_dir
 from reelhouse.sources import bucketed
@@ -271,27 +273,14 @@ class RowCounter:
         return int(self._obs.get["rows"])
 
 
-def purge_plan(t: Tables, max_length: int = 60, full: bool = False) -> dict[str, DataFrame]:
-    """film without short films and rental without rentals of their copies.
-
-    With ``full``, also inventory without the short films' copies, film_actor
-    and film_category without their links, and payment with rental_id set to
-    null where it named a removed rental (so no reference is left dangling).
-    """
+def purge_plan(t: Tables, max_length: int = 60) -> dict[str, DataFrame]:
+    """film without short films and rental without rentals of their copies."""
     short = short_films(t["film"], max_length).select("film_id")
     doomed_copies = t["inventory"].select("inventory_id", "film_id").join(short, "film_id", "left_semi")
-    out = {
+    return {
         "film": changes.delete_where(t["film"], F.col("length") < max_length),
         "rental": changes.delete_keys(t["rental"], doomed_copies.select("inventory_id"), "inventory_id"),
     }
-    if full:
-        doomed_rentals = t["rental"].select("rental_id", "inventory_id").join(
-            doomed_copies.select("inventory_id"), "inventory_id", "left_semi")
-        out["inventory"] = changes.delete_keys(t["inventory"], short, "film_id")
-        out["film_actor"] = changes.delete_keys(t["film_actor"], short, "film_id")
-        out["film_category"] = changes.delete_keys(t["film_category"], short, "film_id")
-        out["payment"] = changes.null_keys(t["payment"], "rental_id", doomed_rentals, "rental_id")
-    return out
 
 
 def purge_short_films(spark: SparkSession, source, target: str | None = None, max_length: int = 60,
@@ -299,16 +288,22 @@ def purge_short_films(spark: SparkSession, source, target: str | None = None, ma
     """Write film and rental without short films and their rentals; report rows before and after.
 
     Input rows are counted in the same pass that writes the output.  With
-    ``full`` the copies and link rows go too (see :func:`purge_plan`).  The
-    tables are written as concurrent Spark jobs.
+    ``full`` whatever refers to the films is deleted or cleared too (see
+    :data:`reelhouse.plans.deletion.DELETE_RULES`), so no reference is left
+    dangling.  The tables are written as concurrent Spark jobs.
     """
     t = Tables.of(spark, source)
     target = target or new_run_dir(spark, "purge_short_films")
-    names = ("film", "rental", "inventory", "film_actor", "film_category", "payment") if full else ("film", "rental")
+    names = ["film", "rental"]
+    if full:
+        rules = [fk for fk in DELETE_RULES if fk.parent != "actor"]
+        names = sorted({n for fk in rules for n in (fk.child, fk.parent)})
+        keys = {name: next(k for table, k in S.UNIQUE_KEYS if table == name) for name in names}
+        deletions = plan_deletions({n: t[n] for n in names}, keys, rules, {"film": short_films(t["film"], max_length)})
 
     def purge_one(name: str) -> tuple[str, int, int]:
         before = RowCounter(t[name])
-        kept = purge_plan(t.with_tables(**{name: before.df}), max_length, full)[name]
+        kept = deletions.apply(name, before.df) if full else purge_plan(t.with_tables(**{name: before.df}), max_length)[name]
         after = write_parquet(kept, join(target, name), count=True)
         return name, before.rows(), after
 
