@@ -57,15 +57,15 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _finished_versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
-    """Finished versions, oldest first, from the newest full version on."""
+def _finished_versions(spark: SparkSession, table: str, upto: int | None = None) -> list[tuple[int, str]]:
+    """Finished versions (up to number ``upto``), oldest first, from the newest full version on."""
     fs, hpath = _fs(spark, table)
     if not fs.exists(hpath):
         return []
     named = []
     for st in fs.listStatus(hpath):
         m = _VERSION.match(st.getPath().getName())
-        if m and st.isDirectory():
+        if m and st.isDirectory() and (upto is None or int(m.group(1)) <= upto):
             named.append((int(m.group(1)), st.getPath().getName()))
     by_number: dict[int, list[str]] = {}
     for number, name in named:
@@ -89,10 +89,10 @@ def latest_version_number(spark: SparkSession, table: str) -> int:
     return done[-1][0] if done else -1
 
 
-def current_buckets(spark: SparkSession, table: str) -> dict[int, str]:
-    """bucket -> folder of its newest finished copy."""
+def current_buckets(spark: SparkSession, table: str, upto: int | None = None) -> dict[int, str]:
+    """bucket -> folder of its newest finished copy, now or as of version ``upto``."""
     out: dict[int, str] = {}
-    for _, vpath in _finished_versions(spark, table):
+    for _, vpath in _finished_versions(spark, table, upto):
         fs, hpath = _fs(spark, vpath)
         for st in fs.listStatus(hpath):
             m = _BUCKET.match(st.getPath().getName())
@@ -114,9 +114,12 @@ def bucket_of(key: str, width: int):
 
 
 def upsert(spark: SparkSession, table: str, updates: DataFrame, key: str, order_col: str,
-           width: int = DEFAULT_WIDTH) -> bool:
+           width: int = DEFAULT_WIDTH, bucket_by: str | None = None) -> bool:
     """Merge ``updates`` into ``table``: per key, the row with the greatest ``order_col`` wins.
 
+    Buckets are ranges of ``bucket_by`` (by default the key), which must not
+    change while the key stays the same.
+
     Only buckets that receive rows are read and rewritten, each by one task
     into one file.  Applying the same updates again changes no row, so a
     replayed micro-batch is harmless.  Returns True if it wrote.
@@ -125,7 +128,7 @@ def upsert(spark: SparkSession, table: str, updates: DataFrame, key: str, order_
 
     def newest(rows: DataFrame) -> DataFrame:
         # Shuffled by bucket alone, which also serves the aggregate per key and the write.
-        return latest_version(rows.withColumn("bucket", bucket_of(key, width)).repartition("bucket"), [key, "bucket"], order_col)
+        return latest_version(rows.withColumn("bucket", bucket_of(bucket_by or key, width)).repartition("bucket"), [key, "bucket"], order_col)
 
     reduced = materialize(newest(updates), "updates")
     # The set of touched buckets is small: a few key ranges per batch.
