@@ -9,10 +9,10 @@ small is learnt from labelled texts that are not in the dictionaries.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +21,7 @@ from reelhouse.llm.tables import read_table
 
 UNKNOWN = "und"
 
-# The dictionaries are fitted on at most this many texts a language, this many characters of each.
+# The dictionaries are fitted on at most this many texts a language, this many characters from somewhere in each.
 SAMPLE_TEXTS = 64
 SAMPLE_CHARS = 1000
 
@@ -29,20 +29,23 @@ SAMPLE_CHARS = 1000
 MARGIN_TEXTS = 2000
 CLEAR_LOSS = 0.002
 
-# Texts with fewer bytes of words are not rejected for a small lead.
-MIN_BYTES = 50
-
 # A text is compressed in blocks of this many bytes, so that long texts can't serve as their own dictionary.
 _BLOCK = 1000
 
-_between_words = re.compile(r"[\W\d_]+").sub
+_between_words = regex.compile(r"\P{L}+").sub
 
 
 def _words(text: str | None) -> bytes:
-    """Lower-case words only: digits, punctuation and markup say nothing about the language."""
+    """Lower-case letters only: numbers, punctuation and markup say nothing about the language."""
     return _between_words(" ", (text or "").lower()).strip().encode("utf-8", "replace")
 
 
+def _sample(id_col: str) -> Column:
+    """``SAMPLE_CHARS`` characters of a text, from a place that a hash of its id chooses."""
+    places = F.greatest(F.length("text") - SAMPLE_CHARS + 1, F.lit(1))
+    return F.substring("text", (F.pmod(F.xxhash64(F.lit(5), id_col), places) + 1).cast("int"), F.lit(SAMPLE_CHARS))
+
+
 def fit_dictionaries(labelled: DataFrame, id_col: str = "doc_id") -> dict[str, bytes]:
     """Language -> dictionary content, the language with most texts first.
 
@@ -53,7 +56,7 @@ def fit_dictionaries(labelled: DataFrame, id_col: str = "doc_id") -> dict[str, b
     order = F.struct(F.xxhash64(F.lit(7), id_col), F.col(id_col), F.col("text"))
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).groupBy(
         "lang", F.pmod(F.xxhash64(id_col), F.lit(SAMPLE_TEXTS)).alias("slice")).agg(
-        F.min_by(F.substring("text", 1, SAMPLE_CHARS), order).alias("text"), F.count(F.lit(1)).alias("n")).collect()
+        F.min_by(_sample(id_col), order).alias("text"), F.count(F.lit(1)).alias("n")).collect()
     texts: dict[str, list] = {}
     for r in sorted(rows, key=lambda r: (r.lang, r.slice)):
         texts.setdefault(r.lang, []).append(r)
@@ -86,36 +89,35 @@ def fit_margin(labelled: DataFrame, dictionaries: dict[str, bytes], id_col: str
         compressors = _compressors(dictionaries)
         for batch in batches:
             scores = []
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                words = _words(text)
-                if len(words) >= MIN_BYTES and _words(text[:SAMPLE_CHARS]) not in dictionaries[lang]:
-                    pick, score, _ = _choose(words, compressors, 0.0, MIN_BYTES)
-                    scores += [score] * (pick == lang)
+            for lang, text, sample in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if _words(sample) not in dictionaries[lang]:
+                    pick, score, _ = _choose(_words(text), compressors, 0.0)
+                    scores += [score] * (pick == lang and score > 0)
             yield pa.RecordBatch.from_arrays([pa.array(scores, pa.float64())], names=["score"])
 
     drawn = F.lit(False)
     for lang, n in labelled.where(F.col("lang").isin(list(dictionaries))).groupBy("lang").count().collect():
         share = F.pmod(F.xxhash64(F.lit(11), id_col), F.lit(1 << 30)) < int((1 << 30) * min(1.0, MARGIN_TEXTS / n))
         drawn = F.when(F.col("lang") == lang, share).otherwise(drawn)
-    rows = labelled.where(drawn & F.col("text").isNotNull()).select("lang", "text")
+    rows = labelled.where(drawn & F.col("text").isNotNull()).select("lang", "text", _sample(id_col).alias("sample"))
     scores = sorted(r.score for r in rows.mapInArrow(recognised, "score double").collect())
     below = int(CLEAR_LOSS * (len(scores) + 1))
     return scores[below - 1] if below else 0.0
 
 
-def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float, min_bytes: int = MIN_BYTES) -> DataFrame:
+def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float) -> DataFrame:
     """``docs`` with lang_pred, score (0 to 1: how much smaller than the runner-up) and rejected.
 
     A text that is null or has no letter gets ``und``, score 0, and is
     rejected.  Others are rejected when the score is 0 or below ``min_margin``
-    (see :func:`fit_margin`), unless they hold fewer than ``min_bytes`` of words: then a tie shows
-    nothing.  Ties go to the language with more labelled texts.  Only the text is looked at;
-    columns of ``docs`` with the names of the new ones are replaced.
+    (see :func:`fit_margin`).  Ties go to the language with more labelled
+    texts.  Only the text is looked at; columns of ``docs`` with the names of
+    the new ones are replaced.  Repeated rows give repeated results.
     """
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressors = _compressors(dictionaries)
         for batch in batches:
-            out = [_choose(_words(t), compressors, min_margin, min_bytes) for t in batch.column("text").to_pylist()]
+            out = [_choose(_words(t), compressors, min_margin) for t in batch.column("text").to_pylist()]
             new = [pa.array([r[i] for r in out], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.bool_()))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*batch.schema.names, *results])
 
@@ -126,16 +128,28 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float,
     return rows.mapInArrow(classify, schema)
 
 
-def _choose(words: bytes, compressors: list, min_margin: float, min_bytes: int) -> tuple[str, float, bool]:
+def _blocks(words: bytes) -> list[bytes]:
+    """What of a text is compressed: its blocks, or a shorter text repeated to fill some, starting at different places.
+
+    Alone, a short text does not compress, and its size would be the same for every language.
+    """
+    if len(words) >= _BLOCK:
+        return [words[i:i + _BLOCK] for i in range(0, len(words), _BLOCK)]
+    words += b" "
+    times = _BLOCK // len(words) + 1
+    return [(words[i:] + words[:i]) * times for i in range(0, len(words), -(-len(words) // min(times, 8)))]
+
+
+def _choose(words: bytes, compressors: list, min_margin: float) -> tuple[str, float, bool]:
     if not words or not compressors:
         return UNKNOWN, 0.0, True
-    blocks = [words[i:i + _BLOCK] for i in range(0, len(words), _BLOCK)]
+    blocks = _blocks(words)
     sizes = [sum(len(compress(b)) for b in blocks) for _, compress in compressors]
     best = min(sizes)
     pick = sizes.index(best)
     second = min([s for i, s in enumerate(sizes) if i != pick], default=2 * best)
     score = (second - best) / second
-    return compressors[pick][0], score, len(words) >= min_bytes and (score == 0 or score < min_margin)
+    return compressors[pick][0], score, score == 0 or score < min_margin
 
 
 def held_out(id_col: str = "doc_id") -> Column:

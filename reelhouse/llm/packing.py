@@ -16,14 +16,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.bpe import default_tokenizer, encoder, read_tokenizer
 from reelhouse.llm.tables import join_small, read_table
 from reelhouse.sources.store import materialize
 
-# Sources with a queue of their own; all smaller ones share the last queue.
+# Sources with a queue of their own, besides those with a weight.  The documents of all smaller ones
+# are mixed in one more queue, so that each of these sources is spread over all sequences.
 _MAX_QUEUES = 1000
 
 
@@ -116,32 +117,41 @@ class MixtureSchedule:
         return low
 
 
-def tokenized_queues(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """(shard, source, doc_id, start_in_shard, n, ids): documents in queue order, encoded and written once."""
+def _source() -> Column:
+    return F.coalesce(F.col("source").cast("string"), F.lit(""))
+
+
+def tokenized_queues(docs: DataFrame, queues: DataFrame, shared: int, tokenizer_path: str, end_id: int) -> DataFrame:
+    """(shard, queue, source, doc_id, start_in_shard, n, ids): documents in queue order, encoded and written once.
+
+    ``queues`` (source, queue) is small; sources that it lacks are mixed in the queue ``shared``.
+    """
     definition = read_tokenizer(tokenizer_path)
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc, shard, total, last = encoder(definition), TaskContext.get().partitionId(), 0, None
         for batch in batches:
-            ids = [enc.encode(t) + end for t in batch.column(2).to_pylist()]
+            ids = [enc.encode(t) + end for t in batch.column(3).to_pylist()]
             starts = []
-            for source, own in zip(batch.column(0).to_pylist(), ids, strict=True):
-                total = total if source == last else 0
-                last = source
+            for queue, own in zip(batch.column(0).to_pylist(), ids, strict=True):
+                total = total if queue == last else 0
+                last = queue
                 starts.append(total)
                 total += len(own) // 4
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(len(ids), shard, np.int32)), batch.column(0), batch.column(1), pa.array(starts, pa.int64()),
+                pa.array(np.full(len(ids), shard, np.int32)), *batch.columns[:3], pa.array(starts, pa.int64()),
                 pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())],
-                names=["shard", "source", "doc_id", "start_in_shard", "n", "ids"])
+                names=["shard", "queue", "source", "doc_id", "start_in_shard", "n", "ids"])
 
-    rows = docs.select(F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"), "doc_id",
-                       F.col("text").cast("string").alias("text"))
+    rows = docs.select(_source().alias("source"), "doc_id", F.col("text").cast("string").alias("text")).join(
+        F.broadcast(queues), "source", "left").fillna({"queue": shared}).withColumn(
+        "mixed", F.when(F.col("queue") == shared, F.xxhash64("source", "doc_id")).otherwise(0))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    ordered = rows.repartitionByRange("source", "doc_id").sortWithinPartitions("source", "doc_id", "text")
+    order = ["queue", "mixed", "doc_id"]
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order, "source", "text").select("queue", "source", "doc_id", "text")
     return materialize(ordered.mapInArrow(
-        encode, f"shard int, source string, doc_id {kind}, start_in_shard long, n long, ids binary"), "queues")
+        encode, f"shard int, queue int, source string, doc_id {kind}, start_in_shard long, n long, ids binary"), "queues")
 
 
 def pack(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = 4096,
@@ -154,22 +164,25 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = 4096,
     sequences but the last are full unless ``weights`` (source -> target share;
     a source without one keeps its share of the corpus) let queues run dry.
 
-    A null or empty text has the end id alone.  A null source is a source of
-    its own.  Repeated rows are packed as often as they occur.
+    A null or empty text has the end id alone.  A null source counts as the
+    empty string.  Repeated rows are packed as often as they occur.
     """
-    tokens = tokenized_queues(docs, tokenizer_path, end_id)
-    parts = materialize(tokens.groupBy("shard", "source").agg(F.sum("n").alias("tokens")), "queue-parts")
-    sizes = parts.groupBy("source").agg(F.sum("tokens").alias("tokens"))
-    own = [tuple(r) for r in sizes.orderBy(F.desc("tokens"), "source").limit(_MAX_QUEUES).collect()]
-    rest = (parts.agg(F.sum("tokens")).first()[0] or 0) - sum(n for _, n in own)
-    totals = [n for _, n in own] + [rest]
+    weights = weights or {}
+    if len(weights) + _MAX_QUEUES >= length:
+        raise ValueError(f"a sequence of {length} tokens can't hold {len(weights)} weighted sources")
+    sources = docs.groupBy(_source().alias("source")).agg(F.count(F.lit(1)).alias("n"))
+    own = [r.source for r in sources.orderBy(F.col("source").isin(list(weights)).desc(), F.desc("n"), "source").limit(
+        len(weights) + _MAX_QUEUES).collect()]
+    queues = docs.sparkSession.createDataFrame([(s, i) for i, s in enumerate(own)], "source string, queue int")
+    tokens = tokenized_queues(docs, queues, len(own), tokenizer_path, end_id)
+    parts = materialize(tokens.groupBy("shard", "queue").agg(F.sum("n").alias("tokens")), "queue-parts")
+    sizes = dict(parts.groupBy("queue").agg(F.sum("tokens")).collect())
+    totals = [sizes.get(i, 0) for i in range(len(own) + 1)]
     corpus = sum(totals) or 1
-    shares = None if not weights else [weights.get(s, n / corpus) for s, n in own] + [rest / corpus]
+    shares = [weights.get(s, n / corpus) for s, n in zip([*own, None], totals, strict=True)] if weights else None
     schedule = MixtureSchedule(totals, length, shares)
-    queues = docs.sparkSession.createDataFrame([(s, i) for i, (s, _) in enumerate(own)], "source string, queue int")
-    before = Window.partitionBy("queue").orderBy("shard", "source").rowsBetween(Window.unboundedPreceding, -1)
-    starts = parts.join(F.broadcast(queues), "source", "left").fillna({"queue": len(own)}).select(
-        "shard", "source", "queue", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("before"))
+    before = Window.partitionBy("queue").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select("shard", "queue", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("before"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,7 +202,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = 4096,
 
     names = ["doc_id", "source", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * with_ids]
     kind = tokens.schema["doc_id"].dataType.simpleString()
-    placed = join_small(tokens, materialize(starts, "queue-starts"), ["shard", "source"]).select(
+    placed = join_small(tokens, materialize(starts, "queue-starts"), ["shard", "queue"]).select(
         "doc_id", "source", "queue", (F.col("before") + F.col("start_in_shard")).alias("start"), "n", "ids")
     return placed.mapInArrow(
         cut, f"doc_id {kind}, source string, " + ", ".join(f"{n} long" for n in names[2:8]) + ", ids array<int>" * with_ids)

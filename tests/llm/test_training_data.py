@@ -206,6 +206,26 @@ def test_packing_places_every_token_once(spark, folder):
     assert set(docs) == set(ids) and len(sequences) == -(-sum(map(len, ids.values())) // 4096)
 
 
+def test_every_weighted_source_has_its_share(spark):
+    # Made-up sources: 2000 with two documents each, and one with a single long document.
+    docs = spark.range(4000).selectExpr("id AS doc_id", "repeat('word ', 9) AS text", "concat('s', id % 2000) AS source")
+    long = spark.range(4000, 4001).selectExpr("id AS doc_id", "repeat('word ', 5000) AS text", "'wanted' AS source")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = packing.pack(docs.unionByName(long), path, end_id=2, length=8192, weights={"wanted": 0.5}).where("sequence_id = 0").collect()
+    share = sum(r.length for r in rows if r.source == "wanted") / 8192
+    # The others keep their shares of the corpus.
+    assert abs(share - 0.5 / (0.5 + 40000 / 45001)) < 0.02
+
+
+def test_small_sources_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_MAX_QUEUES", 1)
+    docs = spark.range(1200).selectExpr("id AS doc_id", "repeat('word ', 9) AS text", "IF(id < 600, 'a', IF(id < 900, 'b', 'c')) AS source")
+    rows = packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2, length=1200).collect()
+    for sequence in range(10):
+        own = [r for r in rows if r.sequence_id == sequence]
+        assert all(60 < sum(r.length for r in own if r.source == s) < 540 for s in "bc")
+
+
 def test_token_files_round_trip(spark, folder):
     at, got = 0, _by_id(token_files.stored_token_checksums(spark, folder))
     for i, ids in sorted(_ids("word_bpe_49k.json", [1]).items()):
@@ -221,6 +241,27 @@ def test_languages_of_held_out_documents(spark, folder):
     assert [odd[i].lang_pred for i in (0, 3, 6, 15)] == ["und"] * 4
 
 
+def test_texts_without_letters_or_with_few(spark):
+    labelled = spark.read.parquet(f"{data('sf0.01')}/documents.parquet")
+    dictionaries = language.fit_dictionaries(labelled)
+    texts = [None, "", "½ 12", "²", "Ⅷ", "①②", "!? 7", "\u0301"]
+    found = language.identify(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), dictionaries, 0.0).collect()
+    assert {(r.lang_pred, r.score, r.rejected) for r in found} == {("und", 0.0, True)}
+    # Equal dictionaries make every text equally small.
+    same = dict.fromkeys("ab", b"one two three")
+    ties = language.identify(spark.createDataFrame([(1, "one"), (2, "one two " * 400)], "doc_id int, text string"), same, 0.0).collect()
+    assert [(r.lang_pred, r.rejected) for r in ties] == [("a", True)] * 2
+    short = labelled.where("length(text) < 60 AND lang IS NOT NULL")
+    kept = language.identify(short, dictionaries, 0.0).where("NOT rejected AND lang = lang_pred").count()
+    assert kept >= 0.8 * short.where(F.col("text").rlike(r"\p{L}")).count()
+
+
+def test_samples_come_from_anywhere(spark):
+    docs = spark.createDataFrame([(i, "a" * 5000 + "b" * 5000, "x") for i in range(400)], "doc_id int, text string, lang string")
+    content = language.fit_dictionaries(docs)["x"]
+    assert 0.2 < content.count(b"b") / len(content) < 0.8
+
+
 def test_unknown_languages_are_rejected(spark):
     docs = spark.read.parquet(f"{data('sf0.1')}/documents.parquet").where("length(text) BETWEEN 400 AND 2000")
     learnt = docs.where("lang <> 'es'")
