@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import pathlib
 import random
 import re
 import zlib
@@ -127,26 +128,32 @@ def test_secrets_by_pattern(spark, folder):
         assert set(listed.split(",")) <= set(r.spans.split(","))
 
 
-def test_random_tokens_stand_out(spark):
-    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
-    # Made-up keys beside identifiers.
-    keys = ["".join(_made.choice(letters) for _ in range(40)) for _ in range(20)]
-    names = [f"the_customer_address_identifier_list_{'abc'[i % 3]}" for i in range(20)]
-    docs = spark.createDataFrame(list(enumerate(["see " + k for k in keys + names])), "doc_id long, text string")
-    found = {r.doc_id for r in secrets.find_secrets(docs).where(F.size("spans") > 0).collect()}
-    assert len(found & set(range(20))) >= 18 and not found & set(range(20, 40))
-
-
-def test_random_tokens_of_every_encoding_stand_out(spark):
+def test_keys_stand_out_in_source_code(spark):
     digits, letters = "0123456789", "abcdefghijklmnopqrstuvwxyz"
-    # Made-up keys beside identifiers.
-    keys = [(kind, "".join(_made.choice(symbols) for _ in range(32))) for kind, symbols in {
+    # Made-up keys beside the source files of the running Python.
+    keys = [(kind, "".join(_made.choice(symbols) for _ in range(_made.choice((24, 32, 40, 64))))) for kind, symbols in {
         "upper-case hex": digits + "ABCDEF", "base36": digits + letters, "upper-case base36": digits + letters.upper(),
-        "lower-case base32": letters + "234567"}.items() for _ in range(25)]
-    names = [("name", f"customer_address_identifiers_{'abc'[i % 3]}") for i in range(200)]
-    docs = spark.createDataFrame([(i, kind, f"see {t}") for i, (kind, t) in enumerate(keys + names)], "doc_id long, kind string, text string")
-    found = secrets.find_secrets(docs).where(F.size("spans") > 0).join(docs, "doc_id").groupBy("kind").count().collect()
-    assert len(found) == 4 and all(r["count"] >= 20 for r in found)
+        "base32": letters.upper() + "234567", "lower-case base32": letters + "234567",
+        "base64": letters + letters.upper() + digits + "+/", "base64 for addresses": letters + letters.upper() + digits + "-_",
+    }.items() for _ in range(50)]
+    files = sorted(pathlib.Path(os.__file__).parent.glob("*.py"))
+    rows = [("file", f.read_text(errors="replace")) for f in files] + [(kind, f"see {key}.") for kind, key in keys]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, kind string, text string")
+    found = {r.kind: r.n for r in secrets.find_secrets(docs).join(docs, "doc_id").groupBy("kind").agg(
+        F.sum(F.size(F.filter("spans", lambda s: s["kind"] == "random"))).alias("n")).collect()}
+    assert found.pop("file") <= 0.01 * sum(len(re.findall("[A-Za-z0-9+/_-]{20,}", text)) for kind, text in rows if kind == "file")
+    assert len(found) == 7 and all(n >= 45 for n in found.values()), found
+
+
+def test_many_secrets_in_one_text(spark):
+    # Made-up keys and passwords.
+    parts = [f"{_made.getrandbits(128):032x}" if i % 3 else f"token=é{i} token: abc{i:05}" for i in range(5000)]
+    text = " ".join(parts)
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    row = secrets.find_secrets(docs).join(docs, "doc_id").select("spans", secrets.redact(F.col("text"), F.col("spans")).alias("text")).first()
+    found = [m.span() for m in re.finditer(r"[0-9a-f]{24,}|token: abc\d+", text)]
+    assert [(s.start, s.end) for s in row.spans] == found
+    assert row.text == re.sub(r"[0-9a-f]{24,}|token: abc\d+", "[SECRET]", text)
 
 
 def test_fingerprints(spark):
