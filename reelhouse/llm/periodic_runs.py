@@ -27,7 +27,7 @@ _ROW_WORDS = 1 << 16
 # Characters from which a document's tiles are dealt to other tasks.
 _LONG_TEXT = 1 << 20
 # Pairs of words that are compared at once.
-_COMPARED = 1 << 22
+_COMPARED = 1 << 19
 
 
 def octaves(n_words: int, min_length: int = 24) -> Iterator[tuple[int, int, int]]:
@@ -64,9 +64,9 @@ def _tiles(docs: DataFrame, min_length: int) -> DataFrame:
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, size = [], 0
-            for doc, text in enumerate(batch.column(1).to_pylist()):
+            for doc, text in enumerate(batch.column(1)):
                 number: dict[str, int] = {}
-                words = np.array([number.setdefault(w, len(number)) for w in find_words(text or "")], np.int32)
+                words = np.array([number.setdefault(w, len(number)) for w in find_words(text.as_py() or "")], np.int32)
                 for low, high, step in octaves(len(words), min_length):
                     width = max(_ROW_WORDS // step, 1) * step
                     for boundary in range(0, len(words), width):
@@ -74,7 +74,7 @@ def _tiles(docs: DataFrame, min_length: int) -> DataFrame:
                         own = words[first:upto + step + high]
                         rows.append((doc, low, high, step, first, boundary, upto, own.tobytes()))
                         size += len(own)
-                if size > 16 * _ROW_WORDS:
+                if size > 4 * _ROW_WORDS:
                     yield as_batch(batch, rows)
                     rows, size = [], 0
             yield as_batch(batch, rows)
@@ -214,8 +214,8 @@ def collapse_runs(docs: DataFrame, min_length: int = 24) -> DataFrame:
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for text, own in zip(batch.column(2).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                words = find_words(text or "")
+            for text, own in zip(batch.column(2), batch.column(1).to_pylist(), strict=True):
+                words = find_words(text.as_py() or "")
                 if own:
                     kept = np.ones(len(words), bool)
                     for run in own:
