@@ -28,3 +28,24 @@ def term_positions(df: DataFrame, key: str, text: Column, stop_words=STOP_WORDS)
     kept = exploded.where(~F.col("term").isin(*stop_words))
     return kept.groupBy(key, "term").agg(
         F.array_sort(F.collect_list((F.col("_pos") + 1).cast("int"))).alias("positions"))
+
+
+def plain_name(*parts: Column) -> Column:
+    """The parts as one name: lower-cased, one space for each run of white space and none around it."""
+    return F.trim(F.regexp_replace(F.lower(F.concat_ws(" ", *parts)), r"\s+", " "))
+
+
+def shortened(text: Column, most: int) -> Column:
+    """Every text left after taking out up to ``most`` characters, itself included.
+
+    Two texts that at most ``most`` insertions, deletions and replacements tell
+    apart have one of these in common.  There are about length**most / most! of them.
+    """
+    def without_one(t: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.char_length(t)), lambda i: F.concat(
+            F.substr(t, F.lit(1), i), F.substr(t, i + 2)))
+
+    left = F.array(text)
+    for _ in range(most):
+        left = F.array_distinct(F.flatten(F.transform(left, without_one)))
+    return left

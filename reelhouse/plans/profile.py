@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from reelhouse.operators.discovery import inclusions, minimal_keys
+from reelhouse.schema import RENTAL_TABLES
 from reelhouse.session import join
+from reelhouse.sources.store import materialize
+from reelhouse.sources.tables import Tables
 
 _SUFFIX = ".parquet"
 
@@ -41,3 +47,28 @@ def profile_source(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame(
             [], "relation string, column string, position int, rows bigint, nulls bigint, distinct_values bigint")
     return reduce(DataFrame.unionByName, profiles)
+
+
+def discover_keys(spark: SparkSession, source, relations: Sequence[str] = RENTAL_TABLES, max_columns: int = 3,
+                  max_missing: float = 0.02) -> DataFrame:
+    """(kind, relation, columns, target, missing): which columns identify a row, and which refer to another table.
+
+    Keys are the smallest sets of up to ``max_columns`` columns without nulls
+    or repeats.  A whole-number column refers to a column that is a key alone,
+    lies in another relation and ends its name, if that lacks at most
+    ``max_missing`` of its values.  All that hold are listed, also by chance.
+    """
+    t = Tables.of(spark, source)
+    rows = {r: materialize((t.current(r) if r == "rental" else t[r]).distinct(), f"distinct-{r}") for r in relations}
+    keys = [(r, k) for r in relations for k in minimal_keys(rows[r], max_columns)]
+    out = spark.createDataFrame(
+        [("key", r, ",".join(k), "", 0) for r, k in keys], "kind string, relation string, columns string, target string, missing bigint")
+    numbers = [(r, f.name) for r in relations for f in rows[r].schema if f.dataType == LongType()]
+    targets = [(r, k[0]) for r, k in keys if len(k) == 1 and (r, k[0]) in numbers]
+    pairs = [(r, c, u, d) for r, c in numbers for u, d in targets if r != u and c.endswith(d)]
+    if not pairs:
+        return out
+    held = inclusions(rows, pairs).where(F.col("missing") <= F.col("total") * max_missing)
+    return out.unionByName(held.select(
+        F.lit("reference").alias("kind"), "relation", F.col("column").alias("columns"),
+        F.concat_ws(".", "target", "target_column").alias("target"), "missing"))

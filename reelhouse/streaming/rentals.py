@@ -146,6 +146,46 @@ def payment_match_stream(spark: SparkSession, rental_path: str, payment_path: st
     return _start(payment_matches(rentals, payments), merge, checkpoint, "update", once, "payment_matches")
 
 
+def payment_deadlines(rentals: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per rental_id of either stream: its current version, and its first and last payment so far.
+
+    Repeated and late rows change none of these; ``seen`` grows with every row, so the row with the greatest one is the newest.
+    """
+    version = F.struct("last_update", "customer_id", "rental_date")
+    facts = rentals.select("rental_id", version.alias("version"), F.lit(None).cast("timestamp_ntz").alias("paid")).unionByName(
+        payments.select("rental_id", F.col("payment_date").alias("paid")), allowMissingColumns=True)
+    return facts.groupBy("rental_id").agg(
+        F.max("version").alias("version"), F.min("paid").alias("first_paid"), F.max("paid").alias("last_paid"),
+        F.count(F.lit(1)).alias("seen")).select("rental_id", "version.customer_id", "version.rental_date", "first_paid", "last_paid", "seen")
+
+
+def unpaid_alert_stream(spark: SparkSession, rental_path: str, payment_path: str, table: str, checkpoint: str,
+                        once: bool = True, max_files_per_trigger: int | None = None,
+                        width: int = bucketed.DEFAULT_WIDTH) -> StreamingQuery:
+    """Start a stream that keeps the table :func:`unpaid_alerts` reads, whichever of rentals and payments runs ahead."""
+    rentals, payments = (
+        table_stream(spark, path, TABLE_SCHEMAS[name], max_files_per_trigger)
+        for name, path in (("rental", rental_path), ("payment", payment_path)))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        bucketed.upsert(batch.sparkSession, table, batch, "rental_id", "seen", width)
+
+    return _start(payment_deadlines(rentals, payments), merge, checkpoint, "update", once, "unpaid_alerts")
+
+
+def unpaid_alerts(spark: SparkSession, table: str, hours: int = 48) -> DataFrame:
+    """The alerts as of now: rentals not paid within ``hours`` of their start, and when they were paid after all.
+
+    Time is told by the latest payment of any rental, so a rental due later is not decided yet.
+    """
+    known = bucketed.read_current(
+        spark, table, "rental_id bigint, customer_id bigint, rental_date timestamp_ntz, first_paid timestamp_ntz, last_paid timestamp_ntz")
+    now = F.lit(known.agg(F.max("last_paid")).first()[0]).cast("timestamp_ntz")
+    due = F.col("rental_date") + F.expr(f"INTERVAL {int(hours)} HOURS")
+    return known.withColumn("due", due).where((F.col("due") < now) & (F.col("first_paid").isNull() | (F.col("first_paid") > F.col("due")))).select(
+        "rental_id", "customer_id", "due", F.col("first_paid").alias("settled"))
+
+
 def _current(spark: SparkSession, table: str, schema) -> DataFrame:
     prev = latest_version_path(spark, table)
     if prev is None:
@@ -205,6 +245,16 @@ def stream_reconcile_payments(spark: SparkSession, source: str, run_dir: str | N
         F.col("payments") == 0, "unpaid").otherwise("paid").alias("status"))
 
 
+def stream_unpaid_alerts(spark: SparkSession, source: str, run_dir: str | None = None,
+                         max_files_per_trigger: int | None = None, width: int = bucketed.DEFAULT_WIDTH) -> DataFrame:
+    """Take in all rentals and payments available and return the alerts; with the same ``run_dir``, go on where the last run stopped."""
+    run_dir = run_dir or new_run_dir(spark, "stream_unpaid_alerts")
+    table = join(run_dir, "payment_deadlines")
+    _run(unpaid_alert_stream(spark, _table_path(source, "rental"), _table_path(source, "payment"), table,
+                             join(run_dir, "_checkpoint"), max_files_per_trigger=max_files_per_trigger, width=width))
+    return unpaid_alerts(spark, table)
+
+
 # The final state of each stream equals one batch query over the whole extract.
 STREAM_RENTAL_UPSERT_SQL = """
 SELECT * FROM rental
@@ -231,3 +281,12 @@ SELECT coalesce(k.rental_id, p.rental_id) AS rental_id, coalesce(p.payments, 0)
        CASE WHEN k.rental_id IS NULL THEN 'unknown rental' WHEN p.payments IS NULL THEN 'unpaid' ELSE 'paid' END AS status
 FROM known k FULL JOIN pay p ON p.rental_id = k.rental_id
 """
+
+STREAM_UNPAID_ALERTS_SQL = """
+WITH cur AS (SELECT * FROM rental QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC) = 1),
+paid AS (SELECT rental_id, min(payment_date) AS first_paid FROM payment GROUP BY rental_id)
+SELECT c.rental_id, c.customer_id, c.rental_date + INTERVAL 48 HOURS AS due, p.first_paid AS settled
+FROM cur c LEFT JOIN paid p ON p.rental_id = c.rental_id
+WHERE c.rental_date + INTERVAL 48 HOURS < (SELECT max(payment_date) FROM payment)
+  AND (p.first_paid IS NULL OR p.first_paid > c.rental_date + INTERVAL 48 HOURS)
+"""
