@@ -2,9 +2,7 @@
 
 Two nodes of the left side (actors) are linked when they share a right-side
 node (a film).  The link table itself is never expanded into pairs: a film
-with many actors would otherwise emit a quadratic number of rows.  Instead
-every round passes labels left -> right -> left through the bipartite
-edges with two hash aggregations.
+with many actors would otherwise emit a quadratic number of rows.
 
 Each round's result is written once to the shared work folder (under
 ``spark.checkpoint.dir``) and read back, so lineage stays short and a lost
@@ -16,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.operators.links import components
 from reelhouse.sources.store import materialize
 
 
@@ -23,34 +22,17 @@ def _edges(links: DataFrame, left: str, right: str) -> DataFrame:
     return links.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct()
 
 
-def _label_sum(labels: DataFrame):
-    return labels.agg(F.sum(F.col("component").cast("decimal(38,0)")).alias("s")).first()["s"]
-
-
-def connected_components(links: DataFrame, left: str, right: str, max_rounds: int = 1000) -> DataFrame:
+def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """(left, component): the smallest left id reachable through shared right nodes.
 
-    Min-label propagation with pointer jumping: after each left -> right ->
-    left pass, a node also takes the label of its label, which roughly halves
-    long chains per round.  Labels only decrease, so a round changed nothing
-    exactly when the sum of all labels stayed the same: one aggregate over the
-    round's labels, no join with the previous round.
+    Every left node is linked with the smallest one of each of its right nodes,
+    which joins the same groups as all pairs would.  The rounds grow with the
+    logarithm of a group's diameter, and no round gathers a group on its label.
     """
     edges = materialize(_edges(links, left, right), "edges")
-    labels = materialize(edges.select(left).distinct().withColumn("component", F.col(left)), "labels")
-    total = _label_sum(labels)
-    for _ in range(max_rounds):
-        via_right = edges.join(labels, left).groupBy(right).agg(F.min("component").alias("component"))
-        passed = edges.join(via_right, right).groupBy(left).agg(F.min("component").alias("component"))
-        hop = passed.select(F.col(left).alias("_to"), F.col("component").alias("_hop"))
-        jumped = passed.join(hop, passed["component"] == hop["_to"], "left").select(
-            left, F.least("component", F.coalesce("_hop", "component")).alias("component"))
-        labels = materialize(jumped, "labels")
-        new_total = _label_sum(labels)
-        if new_total == total:
-            return labels
-        total = new_total
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    smallest = edges.groupBy(right).agg(F.min(left).alias("_least"))
+    groups = components(edges.join(smallest, right), left, "_least").select(F.col("node").alias(left), "root")
+    return edges.select(left).distinct().join(groups, left, "left").select(left, F.coalesce("root", left).alias("component"))
 
 
 def hop_distances(links: DataFrame, left: str, right: str, source: DataFrame, max_rounds: int = 100000) -> DataFrame:

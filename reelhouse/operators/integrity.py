@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -44,24 +44,6 @@ def check_unique(tables: Mapping[str, DataFrame], keys: Sequence[tuple[str, Sequ
     return _union(rows)
 
 
-def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """One row: child rows (as stored) and distinct values whose non-null key has no parent.
-
-    Child rows are counted per key value first, so a key held by a large share
-    of the rows is combined map-side and the anti join sees one row per value.
-    """
-    per_value = (
-        child.select(column).where(F.col(column).isNotNull())
-        .groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    )
-    parent_keys = parent.select(F.col(parent_column).cast(child.schema[column].dataType).alias(column))
-    missing = per_value.join(parent_keys, column, "left_anti")
-    return missing.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
-        F.count(F.lit(1)).alias("orphan_values"),
-    )
-
-
 def unknown_keys(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Distinct non-null values of ``child.column`` that no parent row holds.
 
@@ -73,14 +55,33 @@ def unknown_keys(child: DataFrame, column: str, parent: DataFrame, parent_column
     return values.join(parent_keys, column, "left_anti")
 
 
+def _key_values(tables: Mapping[str, DataFrame], columns: Sequence[tuple[int, str, str]]) -> DataFrame:
+    """(key, value) of every non-null value of (key, table, column), each table read once for all its columns."""
+    by_table: dict[str, list[Column]] = {}
+    for key, table, column in columns:
+        by_table.setdefault(table, []).append(F.struct(F.lit(key).alias("key"), F.col(column).cast("bigint").alias("value")))
+    return _union([
+        tables[t].select(F.explode(F.array(*values)).alias("held")).select("held.*") for t, values in by_table.items()
+    ]).where("value IS NOT NULL")
+
+
 def check_references(tables: Mapping[str, DataFrame], foreign_keys: Sequence[tuple[str, str, str, str]]) -> DataFrame:
-    """(child, parent, orphan_rows, orphan_values) for every declared foreign key."""
-    rows = [
-        orphans(tables[c], cc, tables[p], pc).select(
-            F.lit(f"{c}.{cc}").alias("child"), F.lit(p).alias("parent"), "orphan_rows", "orphan_values")
-        for c, cc, p, pc in foreign_keys
-    ]
-    return _union(rows)
+    """(child, parent, orphan_rows, orphan_values) for every declared foreign key over whole numbers.
+
+    Child rows and their distinct values are counted whose non-null key has no
+    parent.  All keys are checked together: rows are counted per key and value
+    first, so a value held by a large share of the rows is combined map-side
+    and the anti join sees it once.
+    """
+    children = _key_values(tables, [(i, c, cc) for i, (c, cc, _, _) in enumerate(foreign_keys)])
+    parents = _key_values(tables, [(i, p, pc) for i, (_, _, p, pc) in enumerate(foreign_keys)])
+    counted = children.groupBy("key", "value").agg(F.count(F.lit(1)).alias("rows"))
+    missing = counted.join(parents, ["key", "value"], "left_anti").groupBy("key").agg(
+        F.sum("rows").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_values"))
+    declared = missing.sparkSession.createDataFrame(
+        [(i, f"{c}.{cc}", p) for i, (c, cc, p, _) in enumerate(foreign_keys)], "key int, child string, parent string")
+    return declared.join(missing, "key", "left").select("child", "parent", *(
+        F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in ("orphan_rows", "orphan_values")))
 
 
 def check_domains(tables: Mapping[str, DataFrame], max_lengths: Sequence[tuple[str, str, int]],

@@ -356,13 +356,11 @@ WHERE inventory_id NOT IN (SELECT inventory_id FROM rental)
 def monthly_store_revenue(spark: SparkSession, source) -> DataFrame:
     """Payments and exact revenue per owning store and calendar month."""
     t = Tables.of(spark, source)
-    month = F.trunc(F.to_date("payment_date"), "month")
-    pay = t.current("payment").withColumn("month", month)
-    per_rental = pay.groupBy("rental_id", "month").agg(
-        F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("revenue"))
+    pay = t.current("payment").select("rental_id", "amount", F.trunc(F.to_date("payment_date"), "month").alias("month"))
     rentals = t.current("rental").select("rental_id", "inventory_id")
-    per_copy = per_rental.join(rentals, "rental_id").groupBy("inventory_id", "month").agg(
-        F.sum("payments").alias("payments"), F.sum("revenue").alias("revenue"))
+    # A rental has hardly more than one payment a month, so nothing is gained by adding these up first.
+    per_copy = pay.join(rentals, "rental_id").groupBy("inventory_id", "month").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("revenue"))
     return (
         per_copy.join(t["inventory"].select("inventory_id", "store_id"), "inventory_id")
         .groupBy("store_id", "month")

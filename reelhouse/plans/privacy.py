@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelhouse.operators.changes import update_where
 from reelhouse.plans.sql import CURRENT_RENTALS_CTE
 from reelhouse.session import join, new_run_dir
-from reelhouse.sources.store import read_parquet, write_parquet
+from reelhouse.sources.store import materialize, read_parquet, write_parquet
 from reelhouse.sources.tables import Tables
 
 ERASED = "erased"
@@ -31,9 +31,8 @@ def erase_inactive_customers(spark: SparkSession, source, target: str | None = N
     holding = t.current("rental").where("return_date IS NULL").select("customer_id")
     leaving = t["renter"].where("NOT activebool").join(holding, "customer_id", "left_anti")
     flagged = _flagged(t["renter"], leaving, "customer_id")
-    write_parquet(update_where(flagged, {"first_name": ERASED, "last_name": ERASED, "email": None}, F.col("_erase"),
-                               "last_update", time), join(target, "flagged_renter"))
-    renter = read_parquet(spark, join(target, "flagged_renter"))
+    renter = materialize(update_where(flagged, {"first_name": ERASED, "last_name": ERASED, "email": None}, F.col("_erase"),
+                                      "last_update", time), "flagged-renter")
     write_parquet(renter.drop("_erase"), join(target, "renter"))
 
     used = renter.where("_erase IS NULL").select("address_id")

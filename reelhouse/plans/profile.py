@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +51,7 @@ def profile_source(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def discover_keys(spark: SparkSession, source, relations: Sequence[str] = RENTAL_TABLES, max_columns: int = 3,
-                  max_missing: float = 0.02) -> DataFrame:
+                  max_missing: float = 0.02, parallel: int = 4) -> DataFrame:
     """(kind, relation, columns, target, missing): which columns identify a row, and which refer to another table.
 
     Keys are the smallest sets of up to ``max_columns`` columns without nulls
@@ -59,8 +60,17 @@ def discover_keys(spark: SparkSession, source, relations: Sequence[str] = RENTAL
     ``max_missing`` of its values.  All that hold are listed, also by chance.
     """
     t = Tables.of(spark, source)
-    rows = {r: materialize((t.current(r) if r == "rental" else t[r]).distinct(), f"distinct-{r}") for r in relations}
-    keys = [(r, k) for r in relations for k in minimal_keys(rows[r], max_columns)]
+    distinct = {r: (t.current(r) if r == "rental" else t[r]).distinct() for r in relations}
+
+    def search(relation: str) -> tuple[DataFrame, list[tuple[str, ...]]]:
+        rows = materialize(distinct[relation], f"distinct-{relation}")
+        return rows, minimal_keys(rows, max_columns)
+
+    # Relations are independent, so small ones fill the gaps that large ones leave on the cluster.
+    with ThreadPoolExecutor(parallel) as pool:
+        searched = dict(zip(relations, pool.map(search, relations), strict=True))
+    rows = {r: df for r, (df, _) in searched.items()}
+    keys = [(r, k) for r, (_, found) in searched.items() for k in found]
     out = spark.createDataFrame(
         [("key", r, ",".join(k), "", 0) for r, k in keys], "kind string, relation string, columns string, target string, missing bigint")
     numbers = [(r, f.name) for r in relations for f in rows[r].schema if f.dataType == LongType()]

@@ -86,7 +86,7 @@ def revenue_per_staff(spark: SparkSession, source) -> DataFrame:
         t.current("payment").groupBy("staff_id")
         .agg(F.sum("amount").cast(MONEY).alias("total_revenue"))
     )
-    staff = F.broadcast(t["staff"].select("staff_id", "first_name", "last_name"))
+    staff = t["staff"].select("staff_id", "first_name", "last_name")
     return (
         totals.join(staff, "staff_id", "left")
         .select("staff_id", "first_name", "last_name", "total_revenue")

@@ -86,8 +86,8 @@ def with_customer_history(facts: DataFrame) -> DataFrame:
 
 
 def rental_features(t: Tables, as_of: str = AS_OF) -> DataFrame:
-    """Current rentals with model features; the joined facts are written once and reused."""
-    return with_customer_history(materialize(rental_facts(t, as_of), "rental_facts"))
+    """Current rentals with model features, written once for the passes of training and scoring."""
+    return materialize(with_customer_history(materialize(rental_facts(t, as_of), "rental_facts")), "rental_features")
 
 
 def late_model_stages() -> tuple[Imputer, VectorAssembler, LogisticRegression]:

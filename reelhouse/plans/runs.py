@@ -70,15 +70,19 @@ def run_reports(spark: SparkSession, source, documents: str | None = None, show:
     return print_reports(report_frames(spark, t), show)
 
 
-def update_tables(t: Tables, seed: str = maintenance.DEFAULT_SEED) -> tuple[dict[str, DataFrame], DataFrame]:
-    """New staff, store and inventory after rotating passwords and opening a store with all copies.
+def write_updates(t: Tables, target: str, seed: str = maintenance.DEFAULT_SEED) -> DataFrame:
+    """Write staff, store and inventory after rotating passwords and opening a store with all copies.
 
-    Also returns the audit of both changes, before and after, as
-    (audit, stage, subject, value, detail).
+    Then read them back and write the audit of both changes, before and after,
+    as (audit, stage, subject, value, detail); so it tells what was stored.
     """
-    staff_after = maintenance.rotate_staff_passwords(t["staff"], seed)
     new_id, store_after = maintenance.open_store(t["store"], SAMPLE_STORE)
-    inventory_after = maintenance.transfer_inventory(t["inventory"], new_id)
+    written = {}
+    for name, df in {"staff": maintenance.rotate_staff_passwords(t["staff"], seed), "store": store_after,
+                     "inventory": maintenance.transfer_inventory(t["inventory"], new_id)}.items():
+        write_parquet(df, join(target, name))
+        written[name] = read_parquet(t.spark, join(target, name), df.schema)
+    staff_after, store_after, inventory_after = written["staff"], written["store"], written["inventory"]
     pw = maintenance.audit_passwords(t["staff"], staff_after).agg(
         F.count(F.lit(1)).alias("staff"), F.count_if("had_password").alias("had"),
         F.count_if("has_password").alias("has"), F.count_if("changed").alias("changed"))
@@ -93,19 +97,15 @@ def update_tables(t: Tables, seed: str = maintenance.DEFAULT_SEED) -> tuple[dict
     tr_rows = before.unionByName(after).select(
         F.lit("transfer").alias("audit"), "stage", F.col("store_id").cast("string").alias("subject"),
         F.col("copies").alias("value"), F.col("status").alias("detail"))
-    return {"staff": staff_after, "store": store_after, "inventory": inventory_after}, pw_rows.unionByName(tr_rows)
+    write_parquet(pw_rows.unionByName(tr_rows), join(target, "audit"))
+    return read_parquet(t.spark, join(target, "audit"))
 
 
 def apply_updates(spark: SparkSession, source, target: str | None = None) -> DataFrame:
     """Rotate passwords, open a store, move all copies to it, write the three tables and audit both."""
     t = Tables.of(spark, source)
     target = target or new_run_dir(spark, "apply_updates")
-    changed, audit = update_tables(t)
-    for name, df in changed.items():
-        write_parquet(df, join(target, name))
-    audit_path = join(target, "audit")
-    write_parquet(audit, audit_path)
-    return read_parquet(spark, audit_path)
+    return write_updates(t, target)
 
 
 _STEP_SCHEMA = "step string, detail string, output string"
@@ -145,10 +145,7 @@ def end_to_end_run(spark: SparkSession, source, run_dir: str | None = None, show
     updates = _step_output(spark, run_dir, "updates")
     if updates is None:
         updates = new_folder(run_dir, "updates")
-        changed, audit = update_tables(migrated)
-        for name, df in changed.items():
-            write_parquet(df, join(updates, name))
-        write_parquet(audit, join(updates, "audit"))
+        write_updates(migrated, updates)
         _finish(spark, run_dir, "updates", "staff, store and inventory written", updates)
     updated = migrated.with_tables(**{
         n: read_parquet(spark, join(updates, n)) for n in ("staff", "store", "inventory")})
