@@ -19,11 +19,11 @@ def shared_owners(held: DataFrame, owner: str, item: str, min_both: int) -> Data
 
     An owner of n items makes n² / 2 pairs, and one that holds nearly
     everything would make most of all pairs.  So the owners with most items are
-    set apart, fewer than ``min_both`` of them.  A pair that enough owners hold
-    is then held by at least one of the others, whose pairs are the
-    candidates; the ones set apart are only looked up for these.
+    set apart, at most half of ``min_both``.  A pair that enough owners hold is
+    then held by the other half among the rest, whose pairs are counted; the
+    owners set apart are only looked up for pairs that reach this.
     """
-    n_apart = max(0, min(min_both - 1, _MOST_APART))
+    n_apart = min(min_both // 2, _MOST_APART)
     sizes = held.groupBy(owner).agg(F.count(F.lit(1)).alias("items"))
     apart = F.broadcast(materialize(top_k(sizes, n_apart, [F.desc("items"), F.asc(owner)]).select(owner), "large-owners"))
     others = held.join(apart, owner, "left_anti")
