@@ -76,3 +76,9 @@ def test_duplicate_customers_equal_all_pairs_compared(spark):
     expected = {(i, j, n) for i, x, p in plain for j, y, q in plain if i < j and p == q and (n := _edits(x, y)) <= 2}
     got = [tuple(r) for r in match_duplicate_customers(t["renter"], t["address"]).collect()]
     assert len(got) == len(set(got)) and set(got) == expected
+
+
+def test_forms_of_names_are_never_sent_whole(spark):
+    t = build(spark, renter=[renter(1), renter(2)])
+    plan = match_duplicate_customers(t["renter"], t["address"])._jdf.queryExecution().toString()
+    assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
