@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.operators.relational import top_k
+from reelhouse.operators.relational import scalar, top_k
 from reelhouse.plans.sql import CURRENT_RENTALS_CTE
 from reelhouse.sources.store import materialize
 from reelhouse.sources.tables import Tables
 
 # At most this many of the customers with most films are set apart.
 _MOST_APART = 32
+# About so many pairs are made or counted in one task.
+_PAIRS_PER_TASK = 1_000_000
 
 
 def shared_owners(held: DataFrame, owner: str, item: str, min_both: int) -> DataFrame:
@@ -21,17 +23,21 @@ def shared_owners(held: DataFrame, owner: str, item: str, min_both: int) -> Data
     everything would make most of all pairs.  So the owners with most items are
     set apart, at most half of ``min_both``.  A pair that enough owners hold is
     then held by the other half among the rest, whose pairs are counted; the
-    owners set apart are only looked up for pairs that reach this.
+    owners set apart are only looked up for pairs that reach this.  The rest
+    are dealt to tasks by the number of pairs they make, not by their rows.
     """
     n_apart = min(min_both // 2, _MOST_APART)
     sizes = held.groupBy(owner).agg(F.count(F.lit(1)).alias("items"))
     apart = F.broadcast(materialize(top_k(sizes, n_apart, [F.desc("items"), F.asc(owner)]).select(owner), "large-owners"))
-    others = held.join(apart, owner, "left_anti")
-    pairs = (
-        others.select(owner, F.col(item).alias("a")).join(others.select(owner, F.col(item).alias("b")), owner)
-        .where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= min_both - n_apart)
-    )
+    made = scalar(sizes.join(apart, owner, "left_anti"), F.sum(F.col("items") * (F.col("items") - 1) / 2)) or 0
+    tasks = int(made // _PAIRS_PER_TASK) + 1
+    others = held.join(apart, owner, "left_anti").repartition(tasks, owner)
+    pairs = others.select(owner, F.col(item).alias("a")).join(others.select(owner, F.col(item).alias("b")), owner).where("a < b").select("a", "b")
+    items = held.select(item).distinct().count()
+    if made < items * items / 2:
+        # Most pairs are made once or twice, so counting them before they are dealt out would combine next to nothing.
+        pairs = pairs.repartition(tasks, "a", "b")
+    pairs = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_both - n_apart)
     large = held.join(apart, owner, "left_semi").groupBy(item).agg(F.collect_set(owner).alias("owners"))
     for side in ("a", "b"):
         pairs = pairs.join(large.select(F.col(item).alias(side), F.col("owners").alias(f"{side}_owners")), side, "left")

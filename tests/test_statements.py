@@ -82,3 +82,12 @@ def test_forms_of_names_are_never_sent_whole(spark):
     t = build(spark, renter=[renter(1), renter(2)])
     plan = match_duplicate_customers(t["renter"], t["address"])._jdf.queryExecution().toString()
     assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+
+
+def test_pairs_are_dealt_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "_PAIRS_PER_TASK", 10)
+    held = spark.createDataFrame([(o, i) for o in range(5) for i in range(o, o + 6)], "o long, i long")
+    got = pairs.shared_owners(held, "o", "i", 1)
+    assert "REPARTITION_BY_NUM" in got._jdf.queryExecution().toString()
+    assert {(r.a, r.b): r.both for r in got.collect()} == {
+        (a, b): n for a in range(10) for b in range(a + 1, 10) if (n := sum(o <= a and b < o + 6 for o in range(5)))}
