@@ -2,12 +2,13 @@
 
 Documents are flat rows written with options that keep every value: null
 fields are written (not dropped), timestamps keep microseconds, decimals stay
-exact and binary values are base64 text.  Collections are always read back
-with their declared schema, never inferred.
+exact and binary values are base64 text.  Files are compressed, as field names
+and dates repeat in every document.  Collections are always read back with
+their declared schema, never inferred.
 
 Layout of a target folder::
 
-    <target>/<relation>/<attempt>/part-*.json   one complete write per attempt
+    <target>/<relation>/<attempt>/part-*.json.gz one complete write per attempt
     <target>/_manifest/<relation>-<attempt>/    one row: rows, status, schema
     <target>/_changes/<relation>-<attempt>/     documents changed since, and the keys of removed ones
     <target>/_changes/<relation>-<attempt>-done one row: key, schema
@@ -41,11 +42,12 @@ JSON_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
+    "compression": "gzip",
 }
 
-# Upper bound on documents per output file, so very large collections come out
-# as many bounded files rather than a few huge ones.
-MAX_DOCUMENTS_PER_FILE = 2_000_000
+# Upper bound on documents per output file.  One task reads a compressed file
+# whole, so very large collections come out as many bounded files.
+MAX_DOCUMENTS_PER_FILE = 500_000
 
 MANIFEST = "_manifest"
 STARTS = "_starts"

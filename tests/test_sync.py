@@ -71,3 +71,14 @@ def test_migration_is_brought_up_to_date(spark, tmp_path):
     frames = relation_frames(spark, changed.with_tables(rental=changed.current("rental"), payment=changed.current("payment")))
     for name in DOCUMENT_KEYS:
         assert rows_of(read_collection(spark, target, name)) == rows_of(frames[name].distinct()), name
+
+
+def test_stored_files_are_compressed(spark, tmp_path):
+    target = str(tmp_path / "docs")
+    rows = spark.range(1000).select("id", F.lit("the same in every document").alias("name"))
+    write_collection(rows, target, "things")
+    sync_collections(spark, {"things": rows.withColumn("name", F.lit("changed"))}, target, {"things": ["id"]})
+    for folder in ("things", "_changes"):
+        stored = [f for f in _files(os.path.join(target, folder)) if os.path.basename(f).startswith("part-") and "-done" not in f]
+        assert stored and all(f.endswith(".json.gz") for f in stored)
+    assert {r.name for r in read_collection(spark, target, "things").collect()} == {"changed"}
