@@ -26,6 +26,8 @@ from reelhouse.sources.store import materialize
 # Sources with a queue of their own, besides those with a weight.  The documents of all smaller ones
 # are mixed in one more queue, so that each of these sources is spread over all sequences.
 _MAX_QUEUES = 1000
+# Documents whose tokens a task holds at once.
+_ENCODED_AT_ONCE = 500
 
 
 class MixtureSchedule:
@@ -131,7 +133,7 @@ def tokenized_queues(docs: DataFrame, queues: DataFrame, shared: int, tokenizer_
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc, shard, total, last = encoder(definition), TaskContext.get().partitionId(), 0, None
-        for batch in batches:
+        for batch in (b.slice(i, _ENCODED_AT_ONCE) for b in batches for i in range(0, b.num_rows, _ENCODED_AT_ONCE)):
             ids = [enc.encode(t) + end for t in batch.column(3).to_pylist()]
             starts = []
             for queue, own in zip(batch.column(0).to_pylist(), ids, strict=True):
@@ -185,9 +187,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = 4096,
     starts = parts.select("shard", "queue", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("before"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (b.slice(i, _ENCODED_AT_ONCE) for b in batches for i in range(0, b.num_rows, _ENCODED_AT_ONCE)):
             count = batch.column(4).to_numpy()
             doc, start, size, sequence, offset = schedule.pieces(
                 batch.column(2).to_numpy().astype(np.int64), batch.column(3).to_numpy(), count)
