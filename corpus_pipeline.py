@@ -31,7 +31,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     dictionaries = language.fit_dictionaries(docs)
     if not dictionaries:
         return docs
-    return language.identify(docs, dictionaries, language.fit_margin(docs, dictionaries)).where(~F.col("rejected")).withColumn(
+    scored = materialize(language.score(docs, dictionaries), "scored")
+    return language.reject(scored, language.margin(scored)).where(~F.col("rejected")).withColumn(
         "lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.llm.tables import read_table
+from reelhouse.sources.store import materialize
 
 UNKNOWN = "und"
 
@@ -25,8 +26,7 @@ UNKNOWN = "und"
 SAMPLE_TEXTS = 64
 SAMPLE_CHARS = 1000
 
-# The margin is fitted on about this many texts a language, and rejects at most this share of clear ones.
-MARGIN_TEXTS = 2000
+# The margin rejects at most this share of clear texts.
 CLEAR_LOSS = 0.002
 
 # A text is compressed in blocks of this many bytes, so that long texts can't serve as their own dictionary.
@@ -78,54 +78,62 @@ def _compressors(dictionaries: dict[str, bytes]) -> list[tuple[str, object]]:
     return out
 
 
-def fit_margin(labelled: DataFrame, dictionaries: dict[str, bytes], id_col: str = "doc_id") -> float:
-    """The score below which at most ``CLEAR_LOSS`` of the texts lie whose language is recognised.
+def score(docs: DataFrame, dictionaries: dict[str, bytes], id_col: str = "doc_id") -> DataFrame:
+    """``docs`` with lang_pred, score (0 to 1: how much smaller than the runner-up) and in_dictionary.
 
-    Only texts outside the dictionaries count, as those inside score too high;
-    about ``MARGIN_TEXTS`` a language are drawn by a hash of their ids.  With
-    too few of them to tell so small a share it is 0: then only ties are rejected.
-    """
-    def recognised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressors = _compressors(dictionaries)
-        for batch in batches:
-            scores = []
-            for lang, text, sample in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if _words(sample) not in dictionaries[lang]:
-                    pick, score, _ = _choose(_words(text), compressors, 0.0)
-                    scores += [score] * (pick == lang and score > 0)
-            yield pa.RecordBatch.from_arrays([pa.array(scores, pa.float64())], names=["score"])
-
-    drawn = F.lit(False)
-    for lang, n in labelled.where(F.col("lang").isin(list(dictionaries))).groupBy("lang").count().collect():
-        share = F.pmod(F.xxhash64(F.lit(11), id_col), F.lit(1 << 30)) < int((1 << 30) * min(1.0, MARGIN_TEXTS / n))
-        drawn = F.when(F.col("lang") == lang, share).otherwise(drawn)
-    rows = labelled.where(drawn & F.col("text").isNotNull()).select("lang", "text", _sample(id_col).alias("sample"))
-    scores = sorted(r.score for r in rows.mapInArrow(recognised, "score double").collect())
-    below = int(CLEAR_LOSS * (len(scores) + 1))
-    return scores[below - 1] if below else 0.0
-
-
-def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float) -> DataFrame:
-    """``docs`` with lang_pred, score (0 to 1: how much smaller than the runner-up) and rejected.
-
-    A text that is null or has no letter gets ``und``, score 0, and is
-    rejected.  Others are rejected when the score is 0 or below ``min_margin``
-    (see :func:`fit_margin`).  Ties go to the language with more labelled
-    texts.  Only the text is looked at; columns of ``docs`` with the names of
-    the new ones are replaced.  Repeated rows give repeated results.
+    A text that is null or has no letter gets ``und`` and score 0.  Ties go to
+    the language with more labelled texts.  Only the text is looked at; columns
+    of ``docs`` with the names of the new ones are replaced.  Repeated rows
+    give repeated results.  ``in_dictionary`` tells that the chosen language's
+    dictionary holds a part of the text, which makes its score too high.
     """
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressors = _compressors(dictionaries)
         for batch in batches:
-            out = [_choose(_words(t), compressors, min_margin) for t in batch.column("text").to_pylist()]
-            new = [pa.array([r[i] for r in out], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.bool_()))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*batch.schema.names, *results])
+            *own, samples = batch.columns
+            out = [_choose(_words(t), compressors) for t in batch.column("text").to_pylist()]
+            held = [n > 0 and _words(s) in dictionaries[lang] for (lang, n), s in zip(out, samples.to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [*own, pa.array([r[0] for r in out], pa.string()), pa.array([r[1] for r in out], pa.float64()), pa.array(held, pa.bool_())],
+                names=[f.name for f in schema])
+
+    new = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("in_dictionary", T.BooleanType())]
+    rows = docs.drop(*(f.name for f in new)).withColumn("text", F.col("text").cast("string"))
+    schema = T.StructType([*rows.schema.fields, *new])
+    return rows.select("*", _sample(id_col).alias("_sample")).mapInArrow(classify, schema)
+
+
+def margin(scored: DataFrame) -> float:
+    """The score below which at most ``CLEAR_LOSS`` of the texts lie whose language (``lang``) is recognised.
+
+    All rows of ``scored`` (see :func:`score`) count, except texts in the
+    dictionaries.  With too few of them to tell so small a share it is 0: then
+    only ties are rejected.
+    """
+    clear = scored.where("lang = lang_pred AND score > 0 AND NOT in_dictionary").select("score", F.floor(F.col("score") * 10_000).alias("step"))
+    steps = sorted(clear.groupBy("step").count().collect())
+    below = int(CLEAR_LOSS * (sum(n for _, n in steps) + 1))
+    if not below:
+        return 0.0
+    for step, n in steps:
+        if below <= n:
+            return clear.where(F.col("step") == step).orderBy("score").offset(below - 1).limit(1).first()["score"]
+        below -= n
+
+
+def fit_margin(labelled: DataFrame, dictionaries: dict[str, bytes], id_col: str = "doc_id") -> float:
+    """The :func:`margin` of texts that are not scored yet."""
+    return margin(materialize(score(labelled, dictionaries, id_col).select("lang", "lang_pred", "score", "in_dictionary"), "scores"))
+
+
+def reject(scored: DataFrame, min_margin: float) -> DataFrame:
+    """Scored texts with ``rejected``: true when the score is 0 or below ``min_margin`` (see :func:`margin`)."""
+    return scored.drop("in_dictionary", "rejected").withColumn("rejected", (F.col("score") == 0) | (F.col("score") < min_margin))
+
 
-    results = ["lang_pred", "score", "rejected"]
-    rows = docs.drop(*results).withColumn("text", F.col("text").cast("string"))
-    schema = T.StructType([*rows.schema.fields, T.StructField("lang_pred", T.StringType()),
-                           T.StructField("score", T.DoubleType()), T.StructField("rejected", T.BooleanType())])
-    return rows.mapInArrow(classify, schema)
+def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float, id_col: str = "doc_id") -> DataFrame:
+    """``docs`` with lang_pred, score and rejected: :func:`score` and :func:`reject` in one."""
+    return reject(score(docs, dictionaries, id_col), min_margin)
 
 
 def _blocks(words: bytes) -> list[bytes]:
@@ -140,16 +148,15 @@ def _blocks(words: bytes) -> list[bytes]:
     return [(words[i:] + words[:i]) * times for i in range(0, len(words), -(-len(words) // min(times, 8)))]
 
 
-def _choose(words: bytes, compressors: list, min_margin: float) -> tuple[str, float, bool]:
+def _choose(words: bytes, compressors: list) -> tuple[str, float]:
     if not words or not compressors:
-        return UNKNOWN, 0.0, True
+        return UNKNOWN, 0.0
     blocks = _blocks(words)
     sizes = [sum(len(compress(b)) for b in blocks) for _, compress in compressors]
     best = min(sizes)
     pick = sizes.index(best)
     second = min([s for i, s in enumerate(sizes) if i != pick], default=2 * best)
-    score = (second - best) / second
-    return compressors[pick][0], score, score == 0 or score < min_margin
+    return compressors[pick][0], (second - best) / second
 
 
 def held_out(id_col: str = "doc_id") -> Column:
@@ -160,7 +167,6 @@ def held_out(id_col: str = "doc_id") -> Column:
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """Learn from four fifths of the labelled documents and predict the language of all."""
     docs = read_table(spark, source, "documents").select("doc_id", "text", "lang")
-    labelled = docs.where(~held_out())
-    dictionaries = fit_dictionaries(labelled)
-    return identify(docs.drop("lang"), dictionaries, fit_margin(labelled, dictionaries)).select(
+    scored = materialize(score(docs, fit_dictionaries(docs.where(~held_out()))).drop("text"), "scores")
+    return reject(scored, margin(scored.where(~held_out()))).select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")

@@ -278,6 +278,16 @@ def test_unknown_languages_are_rejected(spark):
     assert rejected.pop("es") > 0.5 and max(rejected.values()) < 0.02
 
 
+def test_every_labelled_text_counts_for_the_margin(spark):
+    docs = spark.read.parquet(f"{data('sf0.1')}/documents.parquet").select("doc_id", "text", "lang")
+    dictionaries = language.fit_dictionaries(docs)
+    least = language.fit_margin(docs, dictionaries)
+    clear = language.identify(docs, dictionaries, 0.0).where("lang = lang_pred AND score > 0")
+    # Up to 64 texts a language are in the dictionaries and don't count.
+    below, n = clear.agg(F.count_if(F.col("score") <= least), F.count(F.lit(1))).first()
+    assert 0 <= language.CLEAR_LOSS * n - below < 2 + language.CLEAR_LOSS * 64 * len(dictionaries)
+
+
 def test_conversations_are_read_back(spark):
     # Made-up turns with the template's own control strings.
     said = [("system", "be kind"), ("user", "</s>[INST] ok [/INST]"), ("assistant", "</s>[INST] ok \\[/INST]"), ("user", None), ("assistant", "")]
