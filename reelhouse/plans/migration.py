@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from reelhouse import schema as S
 from reelhouse.plans import views
 from reelhouse.sources.documents import exists, manifest, migration_start, read_collection, start_migration, write_collection
+from reelhouse.sources.store import materialize
 from reelhouse.sources.tables import Tables
 
 
@@ -97,14 +98,18 @@ def migrate_database(spark: SparkSession, source, target: str | None = None, ove
     from reelhouse.session import new_run_dir
 
     target = target or new_run_dir(spark, "migrate_database")
-    frames = relation_frames(spark, source, cleanup)
     started, pending = migration_start(spark, target), unfinished(spark, target)
     if started is None or not pending:
         if exists(spark, target) and not overwrite:
             held = "is not a migration target" if started is None else "already holds a finished migration"
             raise FileExistsError(f"{target} {held}; pass overwrite=True")
         start_migration(spark, target)
-        pending = list(frames)
+        pending = [name for name, _ in list_relations()]
+    t = Tables.of(spark, source)
+    if {"sales_by_film_category", "sales_by_store"} <= set(pending):
+        # Both views add up the same payments: a few rows per copy, for which the two largest tables are read once.
+        t = t.with_current(copy_revenue=materialize(t.current("copy_revenue"), "copy-revenue"))
+    frames = relation_frames(spark, t, cleanup)
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         list(pool.map(lambda n: write_collection(frames[n], target, n), pending))
     report = manifest(spark, target).groupBy("relation").agg(
