@@ -18,6 +18,9 @@ from reelhouse.sources.tables import Tables
 
 SAMPLE_STORE = maintenance.SAMPLE_STORE
 
+# What the reports read of the two large extracts.
+REPORTED = {"rental": ["inventory_id", "customer_id"], "payment": ["staff_id", "customer_id", "amount"]}
+
 
 def report_frames(spark: SparkSession, t: Tables) -> dict[str, DataFrame]:
     """The nine reports over a set of (migrated) tables, lazily."""
@@ -41,10 +44,9 @@ def with_shared_extracts(t: Tables) -> Tables:
 
     Each report would otherwise reduce the two largest tables again (one
     full shuffle each); written once, every later report reads the reduced
-    copies.
+    copies.  These hold the columns in :data:`REPORTED` only.
     """
-    return t.with_current(rental=materialize(t.current("rental"), "current_rental"),
-                          payment=materialize(t.current("payment"), "unique_payment"))
+    return t.with_current(**{name: materialize(t.current(name).select(columns), f"reported-{name}") for name, columns in REPORTED.items()})
 
 
 def print_reports(frames: dict[str, DataFrame], show: bool = True) -> DataFrame:

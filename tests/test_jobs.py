@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from reading import data
 from reelhouse.plans import maintenance, reports, runs
+from reelhouse.schema import RENTAL_TABLES
 from reelhouse.sources.store import read_parquet
+from reelhouse.sources.tables import Tables
 
 
 def test_purge_removes_the_short_films_and_at_least_their_current_rentals(spark):
@@ -55,8 +57,6 @@ def test_end_to_end_run_restarts_without_redoing_steps(spark):
 
 def test_full_purge_leaves_no_orphans(spark):
     src = data("sf0.01")
-    from reelhouse.sources.tables import Tables
-
     target = os.path.join(tempfile.mkdtemp(prefix="reelhouse-purge-"), "out")
     counts = {r.table: r for r in maintenance.purge_short_films(spark, src, target, full=True).collect()}
     assert counts["payment"].removed == 0
@@ -87,3 +87,21 @@ def test_command_line_writes_a_job_result(spark, tmp_path):
     out = str(tmp_path / "top")
     main(["top_categories", "--source", data("sf0.001"), "--output", out])
     assert read_parquet(spark, out).count() == 3
+
+
+def test_shared_extracts_hold_what_the_reports_read(spark):
+    folder = Tables.of(spark, data("sf0.001"))
+    t = Tables.of(spark, {name: folder[name] for name in (*RENTAL_TABLES, "nation", "region")})
+    shared = runs.with_shared_extracts(t)
+    assert {name: shared.current(name).columns for name in runs.REPORTED} == runs.REPORTED
+    wanted = runs.report_frames(spark, t)
+    for name, report in runs.report_frames(spark, shared).items():
+        assert sorted(report.collect()) == sorted(wanted[name].collect())
+
+
+def test_replaced_extracts_change_the_revenue_of_copies(spark):
+    t = Tables.of(spark, data("sf0.001"))
+    assert not t.current("copy_revenue").isEmpty()
+    none = t["payment"].limit(0)
+    assert t.with_tables(payment=none).current("copy_revenue").isEmpty()
+    assert t.with_current(payment=none).current("copy_revenue").isEmpty()
