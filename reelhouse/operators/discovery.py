@@ -13,6 +13,8 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 # Column sets are first tried on this many rows, on the driver; a repeat among them rules a set out.
 TRIAL_ROWS = 50_000
+# Columns that one whole number marks.
+_BITS = 62
 
 
 def _trial(rows: DataFrame, columns: list[str], most: int) -> pd.DataFrame:
@@ -75,10 +77,14 @@ def inclusions(tables: Mapping[str, DataFrame], pairs: Iterable[tuple[str, str,
         own = [c for t, c in columns if t == table]
         held.append(tables[table].select(F.explode(F.array(*(
             F.struct(F.lit(number[table, c]).alias("column"), F.col(c).alias("value")) for c in own))).alias("held")).select("held.*"))
-    index = reduce(DataFrame.unionByName, held).where("value IS NOT NULL").distinct()
+    # One bit for each column that holds a value, so that each task sends a value once, whichever columns hold it.
+    words = range(-(-len(columns) // _BITS))
+    masks = [F.bit_or(F.when(F.floor(F.col("column") / _BITS) == w, F.expr(f"shiftleft(1L, column % {_BITS})")).otherwise(F.lit(0).cast("long")))
+             .alias(f"mask{w}") for w in words]
+    index = reduce(DataFrame.unionByName, held).where("value IS NOT NULL").groupBy("value").agg(*masks)
     # Values held by the same columns are counted together: a few rows for any number of values.
-    alike = index.groupBy("value").agg(F.sort_array(F.collect_list("column")).alias("columns")).groupBy("columns").agg(
-        F.count(F.lit(1)).alias("values"))
+    alike = index.groupBy(*(f"mask{w}" for w in words)).agg(F.count(F.lit(1)).alias("values")).select("values", F.array_compact(F.array(*(
+        F.when(F.col(f"mask{i // _BITS}").bitwiseAND(F.lit(1 << i % _BITS)) != 0, F.lit(i)) for i in range(len(columns))))).alias("columns"))
     asked = F.array(*(F.struct(
         F.lit(t).alias("relation"), F.lit(c).alias("column"), F.lit(u).alias("target"), F.lit(d).alias("target_column"),
         F.lit(number[t, c]).alias("from"), F.lit(number[u, d]).alias("to")) for t, c, u, d in pairs))

@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from reading import data
+from reelhouse.operators import discovery
 from reelhouse.operators.discovery import minimal_keys
 from reelhouse.plans.profile import discover_keys
 from reelhouse.schema import RENTAL_TABLES
@@ -60,6 +61,19 @@ def test_a_repeat_outside_the_trial_rows_counts(spark):
         assert set(minimal_keys(rows, 3, trial)) == {("id",), ("half", "odd"), ("odd", "last")}
 
 
+def test_any_number_of_columns_is_compared(spark, monkeypatch):
+    tables = {"a": spark.range(10).selectExpr("id AS x", "id + 5 AS y", "nullif(id, 3) AS z"), "b": spark.range(8).selectExpr("id AS k", "id * 2 AS m")}
+    pairs = [("a", c, "b", k) for c in "xyz" for k in "km"]
+    for bits in (2, 62):
+        monkeypatch.setattr(discovery, "_BITS", bits)
+        found = discovery.inclusions(tables, pairs)
+        got = {(r.column, r.target_column): (r.total, r.missing) for r in found.collect()}
+        assert got == {("x", "k"): (10, 2), ("x", "m"): (10, 5), ("y", "k"): (10, 7), ("y", "m"): (10, 5), ("z", "k"): (9, 2), ("z", "m"): (9, 4)}
+        # Values move once, and again only as a few counts.
+        moved = found._jdf.queryExecution().optimizedPlan().toString()
+        assert moved.count("Aggregate [value") == 1
+
+
 def test_empty_and_single_row_tables(spark):
     t = build(spark, film=[film(1)], rental=[rental(1, 1, 1, 1), rental(1, 1, 1, 1)])
     got = {tuple(r) for r in discover_keys(spark, t).collect()}
