@@ -44,8 +44,9 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur earlier in the corpus; a document of which nothing is left goes."""
-    kept = repeats.remove_repeats(docs, whole_characters=True).where("n_removed < n_bytes")
-    return _with_text(docs, kept.select("doc_id", F.col("kept").cast("string").alias("text")))
+    kept = repeats.remove_repeats(docs.drop("n_chars"), whole_characters=True, with_others=True).where("n_removed < n_bytes")
+    return kept.withColumn("text", F.col("kept").cast("string")).withColumn("n_chars", F.length("text")).select(
+        *(F.col(c).cast(docs.schema[c].dataType).alias(c) for c in docs.columns))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelhouse.llm.suffix_array import byte_words, equal_neighbours, suffix_order
 from reelhouse.llm.tables import join_small, one_per_id, read_table
@@ -314,12 +315,14 @@ def _sort_blocks(strings: DataFrame, length: int) -> DataFrame:
         lambda batches: repeats_in_sorted(batches, length), "doc_id long, start long, count int")
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool = False, with_others: bool = False) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept): every document without the bytes of repeated strings.
 
-    ``docs`` needs an integer doc_id and text (null: empty); other columns are
-    left out, and so are rows without an id.  Rows that share an id are one
-    document, with the smallest of their texts.  The strings are judged on the
+    ``docs`` needs an integer doc_id and text (null: empty); rows without an id
+    are left out.  So are other columns, unless ``with_others`` adds them at the
+    end; they join before the cut, so the texts do not move again for them.
+    Rows that share an id are one document, with the smallest of their texts
+    and the smallest of their other values.  The strings are judged on the
     input, not on what is left of it.  ``kept`` holds the remaining UTF-8
     bytes; a cut may fall inside a character, unless ``whole_characters`` keeps
     every character of which a byte remains.
@@ -358,10 +361,15 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
                 kept.append(text[~covered].tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.diff(offsets)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
-                 pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    return texts.join(gone, "doc_id", "left").mapInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+                 pa.array(kept, pa.binary()), *batch.columns[4:]], names=schema.names)
+
+    rows = texts.join(gone, "doc_id", "left")
+    schema = T.StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    if with_others and len(docs.columns) > 2:
+        others = one_per_id(docs.drop("text").withColumn("doc_id", F.col("doc_id").cast("long")))
+        rows = rows.join(others, "doc_id")
+        schema = T.StructType([*schema, *(f for f in others.schema if f.name != "doc_id")])
+    return rows.mapInArrow(cut, schema)
 
 
 def unrepeated_documents(spark: SparkSession, source: str) -> DataFrame:

@@ -106,6 +106,17 @@ def test_repeats_are_cut(spark, folder):
     assert {i: tuple(r)[1:] for i, r in _by_id(repeats.unrepeated_documents(spark, folder)).items()} == expected
 
 
+def test_texts_stay_in_place_after_the_cut(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    out = corpus_pipeline.without_repeats(spark, docs, folder)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("MapInArrow")]
+    own = _by_id(docs)
+    cut = _by_id(repeats.remove_repeats(docs, whole_characters=True).where("n_removed < n_bytes"))
+    assert {i: tuple(r) for i, r in _by_id(out).items()} == {
+        i: tuple({**own[i].asDict(), "text": r.kept.decode(), "n_chars": len(r.kept.decode())}.values()) for i, r in cut.items()}
+
+
 def test_equal_strings_are_not_held_together(monkeypatch):
     held, sort = [], repeats.repeated_in_block
     monkeypatch.setattr(repeats, "repeated_in_block", lambda doc, *rest: held.append(len(doc)) or sort(doc, *rest))
