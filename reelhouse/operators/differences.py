@@ -16,7 +16,9 @@ def keyed_changes(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> D
     key that ``stored`` holds several times counts as updated.  Of several
     wanted rows with one key the greatest counts.
 
-    Both tables move once, by key, and repeats are combined before that.
+    Both tables move once, by key, and are grouped only then: keys hardly ever
+    repeat on one side, and grouping whole rows before they move would sort,
+    and spill, all that a task reads.
     """
     others = [c for c in wanted.columns if c not in key]
     missing = {c: F.lit(None).cast(wanted.schema[c].dataType) for c in others if c not in stored.columns}
@@ -24,7 +26,7 @@ def keyed_changes(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> D
         side.select(*key, F.struct(*(F.col(c).cast(wanted.schema[c].dataType).alias(c) for c in others)).alias("row"), F.lit(new).alias("new"))
         for side, new in ((stored.withColumns(missing) if missing else stored, False), (wanted, True))]
     is_new, row = F.col("new"), F.col("row")
-    per_key = sides[0].unionByName(sides[1]).groupBy(*key).agg(
+    per_key = sides[0].unionByName(sides[1]).repartition(*key).groupBy(*key).agg(
         F.count_if(~is_new).alias("held"), F.count_if(is_new).alias("given"),
         F.max(F.when(~is_new, row)).alias("old"), F.max(F.when(is_new, row)).alias("row"))
     change = (F.when(F.col("given") == 0, "removed").when(F.col("held") == 0, "inserted")

@@ -27,6 +27,13 @@ def test_changes_of_rows(spark):
                      (5, "x"): ("removed", None), (5, None): ("inserted", None), (6, "x"): ("inserted", None)}
 
 
+def test_rows_are_not_sorted_before_they_move(spark):
+    rows = spark.range(20).select("id", F.col("id").cast("string").alias("name"))
+    plan = keyed_changes(rows, rows, ["id"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Sort" not in plan[plan.index("Exchange"):]
+
+
 def test_collections_follow_the_source(spark, tmp_path):
     target = str(tmp_path / "docs")
     first = spark.range(20).select("id", F.col("id").cast("string").alias("name"))
