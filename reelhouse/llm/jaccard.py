@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.tables import one_per_id, read_table
+from reelhouse.llm.tables import few_rows, one_per_id, read_table
 from reelhouse.operators.links import components
 from reelhouse.sources.store import materialize
 
@@ -224,7 +224,7 @@ def _linked_in_blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, key, size = [], None, 0
-        for batch in batches:
+        for batch in few_rows(batches):
             for row in zip(*(batch.column(i).to_pylist() for i in range(7)), strict=True):
                 if row[:3] != key:
                     if size > _CHUNK:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelhouse.llm.tables import read_table
+from reelhouse.llm.tables import few_rows, read_table
 from reelhouse.sources.store import materialize
 
 UNKNOWN = "und"
@@ -89,7 +89,7 @@ def score(docs: DataFrame, dictionaries: dict[str, bytes], id_col: str = "doc_id
     """
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressors = _compressors(dictionaries)
-        for batch in batches:
+        for batch in few_rows(batches):
             *own, samples = batch.columns
             out = [_choose(_words(t), compressors) for t in batch.column("text").to_pylist()]
             held = [n > 0 and _words(s) in dictionaries[lang] for (lang, n), s in zip(out, samples.to_pylist(), strict=True)]

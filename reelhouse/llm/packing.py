@@ -20,14 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.bpe import default_tokenizer, encoder, read_tokenizer
-from reelhouse.llm.tables import join_small, read_table
+from reelhouse.llm.tables import few_rows, join_small, read_table
 from reelhouse.sources.store import materialize
 
 # Sources with a queue of their own, besides those with a weight.  The documents of all smaller ones
 # are mixed in one more queue, so that each of these sources is spread over all sequences.
 _MAX_QUEUES = 1000
-# Documents whose tokens a task holds at once.
-_ENCODED_AT_ONCE = 500
 
 
 class MixtureSchedule:
@@ -133,7 +131,7 @@ def tokenized_queues(docs: DataFrame, queues: DataFrame, shared: int, tokenizer_
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc, shard, total, last = encoder(definition), TaskContext.get().partitionId(), 0, None
-        for batch in (b.slice(i, _ENCODED_AT_ONCE) for b in batches for i in range(0, b.num_rows, _ENCODED_AT_ONCE)):
+        for batch in few_rows(batches):
             ids = [enc.encode(t) + end for t in batch.column(3).to_pylist()]
             starts = []
             for queue, own in zip(batch.column(0).to_pylist(), ids, strict=True):
@@ -175,7 +173,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = 4096,
     sources = docs.groupBy(_source().alias("source")).agg(F.count(F.lit(1)).alias("n"))
     own = [r.source for r in sources.orderBy(F.col("source").isin(list(weights)).desc(), F.desc("n"), "source").limit(
         len(weights) + _MAX_QUEUES).collect()]
-    queues = docs.sparkSession.createDataFrame([(s, i) for i, s in enumerate(own)], "source string, queue int")
+    queues = docs.sparkSession.createDataFrame(pa.table({"source": pa.array(own, pa.string()), "queue": pa.array(range(len(own)), pa.int32())}))
     tokens = tokenized_queues(docs, queues, len(own), tokenizer_path, end_id)
     parts = materialize(tokens.groupBy("shard", "queue").agg(F.sum("n").alias("tokens")), "queue-parts")
     sizes = dict(parts.groupBy("queue").agg(F.sum("tokens")).collect())
@@ -187,7 +185,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = 4096,
     starts = parts.select("shard", "queue", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("before"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, _ENCODED_AT_ONCE) for b in batches for i in range(0, b.num_rows, _ENCODED_AT_ONCE)):
+        for batch in few_rows(batches):
             count = batch.column(4).to_numpy()
             doc, start, size, sequence, offset = schedule.pieces(
                 batch.column(2).to_numpy().astype(np.int64), batch.column(3).to_numpy(), count)

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.llm.suffix_array import byte_words, equal_neighbours, suffix_order
-from reelhouse.llm.tables import join_small, one_per_id, read_table
+from reelhouse.llm.tables import few_rows, join_small, one_per_id, read_table
 from reelhouse.sources.store import materialize
 
 GRAM = 24
@@ -71,6 +71,22 @@ def _window_minimum(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (size - width)], values[size - width:]) if size > width else values
 
 
+def _least_grams(codes: np.ndarray, length: int) -> np.ndarray:
+    """The smallest hash of the parts of every string, with the part's place in the low bits."""
+    grams, width = codes, 1
+    for factor in _FACTORS[:4]:
+        half, grams = grams, grams[:-width] * factor + grams[width:]
+        width *= 2
+    grams = grams[:len(codes) - GRAM + 1] * _FACTORS[4]
+    grams += half[16:]
+    grams ^= grams >> np.uint64(29)
+    grams *= _FACTORS[3]
+    grams ^= grams >> np.uint64(32)
+    grams &= ~_POSITION
+    grams |= np.arange(len(grams), dtype=np.uint64) & _POSITION
+    return _window_minimum(grams, length - GRAM + 1)
+
+
 def anchor_runs(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring strings with one anchor: (position, strings, anchor, hash of the run, repetitive).
 
@@ -79,17 +95,7 @@ def anchor_runs(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.nda
     hold two equal strings.
     """
     codes = _BYTE_CODES[data]
-    grams, width, by_width = codes, 1, {}
-    for factor in _FACTORS[:4]:
-        grams = grams[:-width] * factor + grams[width:]
-        width *= 2
-        by_width[width] = grams
-    grams = by_width[16][:len(data) - GRAM + 1] * _FACTORS[4] + by_width[8][16:]
-    grams ^= grams >> np.uint64(29)
-    grams *= _FACTORS[3]
-    grams ^= grams >> np.uint64(32)
-    places = np.arange(len(grams), dtype=np.uint64) & _POSITION
-    least = _window_minimum((grams & ~_POSITION) | places, length - GRAM + 1)
+    least = _least_grams(codes, length)
     anchor = least >> np.uint64(20)
     inside = np.zeros(len(least) + 1, np.int8)
     starts = np.append(0, ends[:-1])
@@ -106,7 +112,8 @@ def anchor_runs(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.nda
     last_string = ends[np.searchsorted(ends, first, "right")] - length + 1
     until = np.minimum(np.append(first[1:], len(least)), last_string)
     moves = np.cumsum(np.append(False, least[1:] != least[:-1]), dtype=np.int32)
-    sums = np.append(np.uint64(0), np.cumsum(codes * _UP[:len(codes)]))
+    codes *= _UP[:len(codes)]
+    sums = np.append(np.uint64(0), np.cumsum(codes, out=codes))
     run_hash = (sums[until + length - 1] - sums[first]) * _DOWN[first]
     return first, until - first, anchor[first], run_hash, moves[until - 1] > moves[first]
 
@@ -223,7 +230,7 @@ def _fetch_strings(docs: DataFrame, asked: DataFrame, length: int) -> DataFrame:
     """(filed, doc_id, start, count, content): the text of runs that share their anchor with different ones."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             data, offsets = _text_bytes(batch.column(1))
             for row, (doc, runs) in enumerate(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True)):
                 text = data[offsets[row]:offsets[row + 1]].tobytes()
@@ -340,7 +347,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
     gone = gone.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             data, offsets = _text_bytes(batch.column(1))
             removed, spans, kept = [], [], []
             for row in range(len(batch)):

@@ -7,6 +7,7 @@ import os
 import pathlib
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -18,6 +19,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from reading import data
 from reelhouse.llm import bpe, chat, embeddings, jaccard, language, packing, repeats, secrets, token_files, winnowing
+from reelhouse.llm.tables import few_rows
 
 _made = random.Random(5)
 
@@ -128,6 +130,22 @@ def test_equal_strings_are_not_held_together(monkeypatch):
     assert sum(held) == 2
 
 
+def test_hashing_texts_for_repeats_takes_little_memory():
+    texts = np.frombuffer((_LONG * 20).encode(), np.uint8)[:1 << 19]
+    tracemalloc.start()
+    repeats.anchor_runs(texts, np.array([len(texts)]), 100)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 * len(texts)
+
+
+def test_few_rows_keeps_all_rows_in_order():
+    batches = [pa.record_batch({"n": pa.array(range(a, b))}) for a, b in ((0, 1200), (1200, 1200), (1200, 1203))]
+    smaller = list(few_rows(iter(batches)))
+    assert max(b.num_rows for b in smaller) <= 500
+    assert [n for b in smaller for n in b.column(0).to_pylist()] == list(range(1203))
+
+
 def test_secrets_by_pattern(spark, folder):
     rules = [("assign", secrets.PATTERNS["assign"][0], 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     for i, r in _by_id(secrets.secrets_in_documents(spark, folder)).items():
